@@ -420,3 +420,34 @@ def doubleheaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.player_name_variants(tables.game_rosters(_staged(spark, data_dir)))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+# Reference queries for the general-operator jobs above, over views named after the tables.
+
+LAST_SIGNUP_SQL = """
+SELECT event_id, user_id, event_type,
+       CASE WHEN event_id IS NOT NULL THEN
+         max(CASE WHEN event_type = 'signup' THEN event_id END)
+           OVER (PARTITION BY user_id ORDER BY event_id RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       END AS last_signup_id
+FROM events
+"""
+
+EVENT_VALUE_PIVOT_SQL = "SELECT user_id, " + ", ".join(
+    f"min(struct_pack(n := event_id IS NULL, o := event_id, v := value)) "
+    f"FILTER (WHERE event_type = '{k}' AND value IS NOT NULL).v AS \"{k}\""
+    for k in EVENT_PIVOT_KEYS
+) + " FROM events GROUP BY user_id"
+
+PART_NAME_PIECES_SQL = """
+SELECT p_partkey, p_name, string_split(p_name, ' ')[1] AS piece0, string_split(p_name, ' ')[2] AS piece1,
+       string_split(p_name, ' ')[3] AS piece2
+FROM part
+"""
+
+PART_RENAMED_AND_CAST_SQL = """
+SELECT p_partkey, p_name, p_brand AS p_type, p_type AS p_brand, TRY_CAST(p_size AS SMALLINT) AS p_size,
+       TRY_CAST(trunc(p_retailprice) AS INTEGER) AS p_retailprice
+FROM part
+"""

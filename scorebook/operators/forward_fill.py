@@ -85,7 +85,8 @@ def forward_fill_many(
     hdr_cols = []
     for i, f in enumerate(fills):
         name = f"_ff_hdr{i}"
-        base = base.withColumn(name, F.when(f.is_header, F.struct(order.cast("long").alias("o"), f.value.alias("v"))))
+        is_header = f.is_header & order.isNotNull()
+        base = base.withColumn(name, F.when(is_header, F.struct(order.cast("long").alias("o"), f.value.alias("v"))))
         hdr_cols.append(name)
 
     # 1. latest header per block

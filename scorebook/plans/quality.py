@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.casts import lenient_boolean, lenient_cast, lenient_integer
+from scorebook.plans.staging import TAGGED_RECORDS_SQL, sql_boolean, sql_smallint
 from scorebook.plans.tables import (
     ADJUSTMENT_TAGS,
     INFO_TYPES,
@@ -21,6 +22,7 @@ from scorebook.plans.tables import (
     is_umpire_change,
     umpire_change_events,
     umpire_change_pieces,
+    with_tables,
 )
 
 REPLACEMENT_CHAR = "�"
@@ -231,3 +233,106 @@ def file_summary(lines: DataFrame, tagged: DataFrame) -> DataFrame:
         "last_line_no",
         "file_modified",
     )
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the checks, used to test the plans above.
+
+GAME_COUNT_SQL = with_tables(
+    """
+SELECT count(*) FILTER (WHERE event_type = 'id') AS id_records,
+       count(DISTINCT col2) FILTER (WHERE event_type = 'id') AS distinct_games
+FROM staged
+"""
+)
+
+UNROUTED_RECORDS_SQL = with_tables(
+    """
+SELECT event_type, count(*) AS records FROM staged
+WHERE NOT coalesce(event_type = 'play'
+   OR (event_type = 'info' AND game_id IS NOT NULL AND col2 IS NOT NULL)
+   OR event_type = 'data' OR event_type IN ('start', 'sub')
+   OR coalesce(contains(col2, 'umpchange'), false)
+   OR (event_type = 'com' AND col2 IS NOT NULL)
+   OR event_type IN ('badj', 'padj', 'ladj', 'radj', 'presadj'), false)
+GROUP BY event_type
+"""
+)
+
+COM_ROUTING_CHECK_SQL = with_tables(
+    """
+, coms AS (SELECT record_id, col2 FROM staged WHERE event_type = 'com' AND col2 IS NOT NULL),
+flags AS (
+  SELECT c.col2, u.record_id IS NOT NULL AS in_u, m.record_id IS NOT NULL AS in_c
+  FROM coms c
+  LEFT JOIN (SELECT DISTINCT record_id FROM umpire_change_events) u ON u.record_id = c.record_id
+  LEFT JOIN (SELECT DISTINCT record_id FROM comments) m ON m.record_id = c.record_id
+)
+SELECT count(*) AS com_records, count(*) FILTER (WHERE contains(col2, 'umpchange')) AS to_umpire_changes,
+       count(*) FILTER (WHERE NOT contains(col2, 'umpchange')) AS to_comments,
+       count(*) FILTER (WHERE in_u AND in_c) AS to_both, count(*) FILTER (WHERE NOT in_u AND NOT in_c) AS to_neither
+FROM flags
+"""
+)
+
+DUPLICATE_GAME_IDS_SQL = with_tables(
+    """
+SELECT col2 AS game_id, count(*) AS id_records, list_sort(list(DISTINCT source_file)) AS files
+FROM staged WHERE event_type = 'id' AND col2 IS NOT NULL
+GROUP BY col2 HAVING count(*) > 1
+"""
+)
+
+REPEATED_LINES_SQL = """
+SELECT source_file, line_no, count(*) AS copies,
+       count(DISTINCT (line, file_modified)) = 1 AS same_text
+FROM event_lines GROUP BY source_file, line_no HAVING count(*) > 1
+"""
+
+INFO_KEY_CONFLICTS_SQL = with_tables(
+    """
+SELECT game_id, col2 AS info_key, list_sort(list(DISTINCT col3)) AS info_values, arg_min(col3, record_id) AS kept
+FROM staged
+WHERE event_type = 'info' AND game_id IS NOT NULL AND col2 IS NOT NULL AND col3 IS NOT NULL
+GROUP BY game_id, col2 HAVING count(DISTINCT col3) >= 2
+"""
+)
+
+MALFORMED_PLAY_RECORDS_SQL = f"""
+SELECT source_file, line_no, CAST(field_count AS INTEGER) AS field_count, inning_ok, side_ok FROM (
+  SELECT source_file, line_no, field_count,
+         {sql_smallint('col2')} IS NOT NULL AS inning_ok, {sql_boolean('col3')} IS NOT NULL AS side_ok
+  FROM ({TAGGED_RECORDS_SQL}) tagged WHERE event_type = 'play'
+) WHERE field_count <> 7 OR NOT inning_ok OR NOT side_ok
+"""
+
+REPLACEMENT_CHAR_RECORDS_SQL = with_tables(
+    """
+SELECT source_file, line_no, event_type, game_id, fields FROM (
+  SELECT source_file, line_no, event_type, game_id,
+         list_filter([CASE WHEN contains(col2, chr(65533)) THEN 'col2' END, CASE WHEN contains(col3, chr(65533)) THEN 'col3' END,
+                      CASE WHEN contains(col4, chr(65533)) THEN 'col4' END, CASE WHEN contains(col5, chr(65533)) THEN 'col5' END,
+                      CASE WHEN contains(col6, chr(65533)) THEN 'col6' END, CASE WHEN contains(col7, chr(65533)) THEN 'col7' END],
+                     lambda x: x IS NOT NULL) AS fields
+  FROM staged
+) WHERE len(fields) > 0
+"""
+)
+
+FILE_SUMMARY_SQL = with_tables(
+    """
+, lines AS (
+  SELECT source_file, line_no, bool_or(suffix(line, chr(13))) AS cr, max(file_modified) AS modified
+  FROM event_lines GROUP BY source_file, line_no
+), per_file AS (
+  SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE cr) AS cr_lines, min(line_no) AS first_line_no,
+         max(line_no) AS last_line_no, max(modified) AS file_modified
+  FROM lines GROUP BY source_file
+), recs AS (
+  SELECT source_file, count(*) AS records, count(DISTINCT game_id) AS games FROM staged GROUP BY source_file
+)
+SELECT p.source_file, p.lines, coalesce(r.records, 0) AS records, p.lines - coalesce(r.records, 0) AS dropped,
+       coalesce(r.games, 0) AS games, p.cr_lines, p.first_line_no, p.last_line_no, p.file_modified
+FROM per_file p LEFT JOIN recs r ON r.source_file = p.source_file
+"""
+)

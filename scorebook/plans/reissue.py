@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.plans.staging import STAGED_RECORDS_SQL
+from scorebook.plans.tables import GAME_EVENTS_SELECT
 from scorebook.sources.landed import LINE_COLUMNS
 
 
@@ -33,3 +35,18 @@ def changed_files(lines: DataFrame, reissues: DataFrame) -> DataFrame:
         .where(F.col("_orig").isNull() | (F.col("_new") > F.col("_orig")))
         .select("source_file")
     )
+
+
+# Reference SQL (DuckDB dialect), over views ``event_lines`` and ``file_reissues``.
+NEWEST_VERSIONS_SQL = """
+WITH every_row AS (
+  SELECT source_file, line_no, line, file_modified FROM event_lines
+  UNION ALL SELECT source_file, line_no, line, file_modified FROM file_reissues
+), newest AS (SELECT source_file, max(file_modified) AS file_modified FROM every_row GROUP BY source_file)
+SELECT DISTINCT e.source_file, e.line_no, e.line, e.file_modified
+FROM every_row e JOIN newest n ON e.source_file = n.source_file AND e.file_modified = n.file_modified
+"""
+
+REISSUED_GAME_EVENTS_SQL = (
+    f"WITH event_lines AS ({NEWEST_VERSIONS_SQL}), staged AS ({STAGED_RECORDS_SQL}) {GAME_EVENTS_SELECT}"
+)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.operators.forward_fill import Fill, forward_fill_many, sequence_number
+from scorebook.plans.tables import INFO_TYPES, STANDARD_INFO_KEYS, with_tables
 
 LINEUP_SLOTS = 9
 NO_PLAY = "NP"
@@ -470,3 +471,310 @@ def game_timeline(
     rows = rows.where(F.col("game_id").isNotNull()).select(*cols)
     numbered = sequence_number(rows, partition_cols=["game_id"], order_col="record_id", out_col="seq")
     return numbered.select("game_id", "seq", "kind", "player_id", "detail")
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the reports, used to test the plans above.
+
+
+PLAYS_BY_INNING_SIDE_SQL = with_tables(
+    "SELECT game_id, inning, is_home_team, count(*) AS plays FROM game_events GROUP BY ALL"
+)
+
+PLAYS_WITH_GAME_INFO_SQL = with_tables(
+    """
+SELECT e.game_id, i.date, i.hometeam, i.visteam, e.inning, e.is_home_team, e.player_id, e.play_description,
+       CASE WHEN e.is_home_team THEN i.hometeam WHEN NOT e.is_home_team THEN i.visteam END AS batting_team
+FROM game_events e JOIN game_info i ON e.game_id = i.game_id
+"""
+)
+
+PLAYS_PER_SEASON_SQL = with_tables(
+    """
+SELECT CAST(year(i.date) AS INTEGER) AS season, count(*) AS games, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS plays
+FROM game_info i LEFT JOIN (SELECT game_id, count(*) AS n FROM game_events GROUP BY game_id) p ON p.game_id = i.game_id
+GROUP BY ALL
+"""
+)
+
+COUNT_DISTRIBUTION_SQL = with_tables(
+    'SELECT "count", count(*) AS plays, count(pitches) AS with_pitches FROM game_events GROUP BY ALL'
+)
+
+BATTER_PLAY_COUNTS_SQL = with_tables(
+    """
+SELECT player_id, count(*) AS plays, count(*) FILTER (WHERE play_description = 'NP') AS no_plays,
+       count(DISTINCT game_id) AS games
+FROM game_events WHERE player_id IS NOT NULL GROUP BY player_id
+"""
+)
+
+TOP_BATTERS_BY_PLATE_APPEARANCES_SQL = with_tables(
+    """
+, counts AS (
+  SELECT CAST(year(i.date) AS INTEGER) AS season, e.player_id, count(*) AS appearances
+  FROM game_events e JOIN game_info i ON e.game_id = i.game_id
+  WHERE e.player_id IS NOT NULL AND e.play_description IS DISTINCT FROM 'NP' AND i.date IS NOT NULL
+  GROUP BY ALL
+), ranked AS (
+  SELECT season, CAST(row_number() OVER (PARTITION BY season ORDER BY appearances DESC, player_id) AS INTEGER) AS rank,
+         player_id, appearances
+  FROM counts
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+)
+
+GAMES_PER_DAY_SQL = with_tables(
+    """
+SELECT date, count(*) AS games, count(*) FILTER (WHERE number IN (1, 2)) AS doubleheader_games
+FROM game_info WHERE date IS NOT NULL GROUP BY date
+"""
+)
+
+ATTENDANCE_BY_TEAM_SEASON_SQL = with_tables(
+    """
+SELECT hometeam, CAST(year(date) AS INTEGER) AS season, count(*) AS games, count(attendance) AS reported,
+       CAST(sum(attendance) AS BIGINT) AS total_attendance,
+       CAST(sum(attendance) AS DOUBLE) / nullif(count(attendance), 0) AS avg_attendance,
+       max(attendance) AS max_attendance
+FROM game_info GROUP BY ALL
+"""
+)
+
+ATTENDANCE_RANK_BY_SEASON_SQL = with_tables(
+    """
+, t AS (
+  SELECT hometeam, CAST(year(date) AS INTEGER) AS season, CAST(sum(attendance) AS BIGINT) AS total_attendance
+  FROM game_info GROUP BY ALL
+)
+SELECT hometeam, season, total_attendance,
+       CAST(rank() OVER (PARTITION BY season ORDER BY total_attendance DESC) AS INTEGER) AS season_rank
+FROM t WHERE hometeam IS NOT NULL AND season IS NOT NULL AND total_attendance IS NOT NULL
+"""
+)
+
+GAMES_BY_SITE_SQL = with_tables(
+    """
+SELECT site, count(*) AS games, min(date) AS first_date, max(date) AS last_date,
+       count(DISTINCT hometeam) AS home_teams
+FROM game_info GROUP BY site
+"""
+)
+
+NIGHT_DAY_SPLIT_SQL = with_tables(
+    """
+SELECT CAST(year(date) AS INTEGER) AS season, daynight, count(*) AS games, count(timeofgame) AS timed,
+       avg(CAST(timeofgame AS DOUBLE)) AS avg_minutes
+FROM game_info GROUP BY ALL
+"""
+)
+
+DOUBLEHEADERS_SQL = with_tables(
+    """
+SELECT hometeam, date, count(*) AS games, list(game_id ORDER BY game_id, number) AS game_ids,
+       list(number ORDER BY game_id, number) AS numbers
+FROM game_info WHERE hometeam IS NOT NULL AND date IS NOT NULL
+GROUP BY hometeam, date HAVING count(*) >= 2
+"""
+)
+
+GAME_SUMMARY_SQL = with_tables(
+    """
+SELECT i.game_id, i.date, i.hometeam, i.visteam,
+       coalesce(p.plays, 0) AS plays, p.innings, coalesce(s.subs, 0) AS subs,
+       coalesce(c.comments, 0) AS comments, coalesce(u.umpire_changes, 0) AS umpire_changes
+FROM game_info i
+LEFT JOIN (SELECT game_id, count(*) AS plays, max(inning) AS innings FROM game_events GROUP BY game_id) p ON p.game_id = i.game_id
+LEFT JOIN (SELECT game_id, count(*) AS subs FROM game_rosters WHERE event_type = 'sub' GROUP BY game_id) s ON s.game_id = i.game_id
+LEFT JOIN (SELECT game_id, count(*) AS comments FROM comments GROUP BY game_id) c ON c.game_id = i.game_id
+LEFT JOIN (SELECT game_id, count(*) AS umpire_changes FROM umpire_change_events GROUP BY game_id) u ON u.game_id = i.game_id
+"""
+)
+
+PLAYER_GAME_APPEARANCES_SQL = with_tables(
+    """
+SELECT player_id, count(DISTINCT game_id) AS games,
+       count(DISTINCT game_id) FILTER (WHERE event_type = 'start') AS starts,
+       count(*) FILTER (WHERE event_type = 'sub') AS subs
+FROM game_rosters WHERE player_id IS NOT NULL AND game_id IS NOT NULL GROUP BY player_id
+"""
+)
+
+STARTING_LINEUPS_SQL = with_tables(
+    """
+SELECT game_id, is_home_team,
+       [arg_min(player_id, record_id) FILTER (WHERE batting_order = 1), arg_min(player_id, record_id) FILTER (WHERE batting_order = 2),
+        arg_min(player_id, record_id) FILTER (WHERE batting_order = 3), arg_min(player_id, record_id) FILTER (WHERE batting_order = 4),
+        arg_min(player_id, record_id) FILTER (WHERE batting_order = 5), arg_min(player_id, record_id) FILTER (WHERE batting_order = 6),
+        arg_min(player_id, record_id) FILTER (WHERE batting_order = 7), arg_min(player_id, record_id) FILTER (WHERE batting_order = 8),
+        arg_min(player_id, record_id) FILTER (WHERE batting_order = 9)] AS lineup,
+       arg_min(player_id, record_id) FILTER (WHERE fielding_position = 1) AS pitcher
+FROM game_rosters
+WHERE event_type = 'start' AND game_id IS NOT NULL AND is_home_team IS NOT NULL
+GROUP BY game_id, is_home_team
+"""
+)
+
+SUBSTITUTIONS_PER_GAME_SQL = with_tables(
+    """
+SELECT game_id, is_home_team, count(*) AS subs, count(*) FILTER (WHERE fielding_position = 1) AS pitching_subs
+FROM game_rosters WHERE event_type = 'sub' GROUP BY ALL
+"""
+)
+
+PLAYER_TEAMS_PER_SEASON_SQL = with_tables(
+    """
+SELECT r.player_id, CAST(year(i.date) AS INTEGER) AS season,
+       CASE WHEN r.is_home_team THEN i.hometeam ELSE i.visteam END AS team, count(DISTINCT r.game_id) AS games
+FROM game_rosters r JOIN game_info i ON r.game_id = i.game_id
+WHERE r.player_id IS NOT NULL AND r.is_home_team IS NOT NULL
+GROUP BY ALL
+"""
+)
+
+FIRST_LAST_GAME_PER_PLAYER_SQL = with_tables(
+    """
+SELECT r.player_id, min(i.date) AS first_date, max(i.date) AS last_date, count(DISTINCT year(i.date)) AS seasons
+FROM game_rosters r JOIN game_info i ON r.game_id = i.game_id
+WHERE r.player_id IS NOT NULL AND i.date IS NOT NULL
+GROUP BY r.player_id
+"""
+)
+
+PLAYER_NAME_VARIANTS_SQL = with_tables(
+    r"""
+, named AS (
+  SELECT player_id, regexp_replace(player_name, '^\s+|\s+$', '', 'g') AS name
+  FROM game_rosters WHERE player_id IS NOT NULL AND player_name IS NOT NULL
+)
+SELECT player_id, list_sort(list(DISTINCT name)) AS names, count(*) AS rows
+FROM named GROUP BY player_id HAVING count(DISTINCT name) >= 2
+"""
+)
+
+EARNED_RUNS_BY_PITCHER_SEASON_SQL = with_tables(
+    """
+SELECT d.player_code, CAST(year(i.date) AS INTEGER) AS season, count(DISTINCT d.game_id) AS games,
+       CAST(coalesce(sum(d.metric_value), 0) AS BIGINT) AS earned_runs,
+       count(*) FILTER (WHERE d.metric_value IS NULL) AS unknown_values
+FROM game_data d LEFT JOIN game_info i ON d.game_id = i.game_id
+WHERE d.metric_type = 'er'
+GROUP BY ALL
+"""
+)
+
+UMPIRE_ASSIGNMENTS_SQL = with_tables(
+    """
+, ids AS (
+  SELECT umphome AS umpire_id, 1 AS p, 0 AS b, 0 AS c FROM game_info WHERE umphome IS NOT NULL
+  UNION ALL
+  SELECT u AS umpire_id, 0, 1, 0 FROM (SELECT unnest(list_distinct([ump1b, ump2b, ump3b])) AS u FROM game_info) WHERE u IS NOT NULL
+  UNION ALL
+  SELECT umpire_id, 0, 0, 1 FROM umpire_change_events WHERE umpire_id IS NOT NULL
+)
+SELECT umpire_id, CAST(sum(p) AS BIGINT) AS plate_games, CAST(sum(b) AS BIGINT) AS base_games,
+       CAST(sum(c) AS BIGINT) AS changes_in
+FROM ids GROUP BY umpire_id
+"""
+)
+
+UMPIRE_CHANGES_BY_POSITION_SQL = with_tables(
+    """
+SELECT position, count(*) AS changes, count(DISTINCT game_id) AS games, max(inning) AS max_inning
+FROM umpire_change_events GROUP BY position
+"""
+)
+
+COMMENTS_SEARCH_SQL = with_tables(
+    """
+SELECT game_id, comment,
+       CAST((length(lower(comment)) - length(replace(lower(comment), 'rain', ''))) / 4 AS INTEGER) AS hits
+FROM comments WHERE contains(lower(comment), 'rain')
+"""
+)
+
+ADJUSTMENTS_SUMMARY_SQL = with_tables(
+    """
+SELECT event_type, max(event_name) AS event_name, count(*) AS records, count(DISTINCT game_id) AS games
+FROM adjustments_flat GROUP BY event_type
+"""
+)
+
+ADJUSTMENT_MAP_FLAT_SQL = with_tables(
+    """
+SELECT game_id, event_type, event_name, player_id, hand, batting_team, batting_order_position, base
+FROM adjustments_flat
+"""
+)
+
+GAME_TIMELINE_SQL = with_tables(
+    """
+, rows AS (
+  SELECT game_id, record_id, 'play' AS kind, player_id, play_description AS detail FROM game_events
+  UNION ALL SELECT game_id, record_id, event_type, player_id, player_name FROM game_rosters
+  UNION ALL SELECT game_id, record_id, 'com', NULL, comment FROM comments
+  UNION ALL SELECT game_id, record_id, 'umpchange', NULL, umpire_id FROM umpire_change_events
+  UNION ALL SELECT game_id, record_id, event_type, player_id, coalesce(hand, batting_order_position, base)
+            FROM adjustments_flat
+)
+SELECT game_id, row_number() OVER (PARTITION BY game_id ORDER BY record_id) AS seq, kind, player_id, detail
+FROM rows WHERE game_id IS NOT NULL
+"""
+)
+
+INFO_NULL_PROFILE_SQL = with_tables(
+    " UNION ALL ".join(
+        f"SELECT '{k}' AS column_name, count(\"{k}\") AS filled, count(*) - count(\"{k}\") AS missing FROM game_info"
+        for k in sorted(set(STANDARD_INFO_KEYS) | set(INFO_TYPES))
+    )
+)
+
+PITCHER_AT_EACH_PLAY_SQL = with_tables(
+    """
+, seq AS (
+  SELECT game_id, NOT is_home_team AS side, record_id, true AS is_play, inning, is_home_team, player_id
+  FROM game_events WHERE game_id IS NOT NULL AND is_home_team IS NOT NULL
+  UNION ALL
+  SELECT game_id, is_home_team, record_id, false, NULL, is_home_team, player_id
+  FROM game_rosters WHERE game_id IS NOT NULL AND is_home_team IS NOT NULL AND fielding_position = 1
+), marked AS (
+  SELECT *, max(CASE WHEN NOT is_play THEN record_id END)
+              OVER (PARTITION BY game_id, side ORDER BY record_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS p_rec
+  FROM seq
+)
+SELECT m.game_id, m.inning, m.is_home_team, m.player_id AS batter, r.player_id AS pitcher
+FROM marked m LEFT JOIN game_rosters r ON r.record_id = m.p_rec
+WHERE m.is_play
+"""
+)
+
+LINEUP_AT_EACH_PLAY_SQL = with_tables(
+    """
+, seq AS (
+  SELECT game_id, is_home_team AS side, record_id, true AS is_play, inning, is_home_team, player_id,
+         CAST(NULL AS SMALLINT) AS batting_order
+  FROM game_events WHERE game_id IS NOT NULL AND is_home_team IS NOT NULL
+  UNION ALL
+  SELECT game_id, is_home_team, record_id, false, NULL, is_home_team, player_id, batting_order
+  FROM game_rosters WHERE game_id IS NOT NULL AND is_home_team IS NOT NULL AND batting_order BETWEEN 1 AND 9
+), marked AS (
+  SELECT *, max(CASE WHEN NOT is_play AND batting_order = 1 THEN record_id END) OVER w AS s1, max(CASE WHEN NOT is_play AND batting_order = 2 THEN record_id END) OVER w AS s2, max(CASE WHEN NOT is_play AND batting_order = 3 THEN record_id END) OVER w AS s3, max(CASE WHEN NOT is_play AND batting_order = 4 THEN record_id END) OVER w AS s4, max(CASE WHEN NOT is_play AND batting_order = 5 THEN record_id END) OVER w AS s5, max(CASE WHEN NOT is_play AND batting_order = 6 THEN record_id END) OVER w AS s6, max(CASE WHEN NOT is_play AND batting_order = 7 THEN record_id END) OVER w AS s7, max(CASE WHEN NOT is_play AND batting_order = 8 THEN record_id END) OVER w AS s8, max(CASE WHEN NOT is_play AND batting_order = 9 THEN record_id END) OVER w AS s9
+  FROM seq WINDOW w AS (PARTITION BY game_id, side ORDER BY record_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), lined AS (
+  SELECT m.game_id, m.inning, m.is_home_team, m.player_id, [r1.player_id, r2.player_id, r3.player_id, r4.player_id, r5.player_id, r6.player_id, r7.player_id, r8.player_id, r9.player_id] AS lineup
+  FROM marked m
+LEFT JOIN game_rosters r1 ON r1.record_id = m.s1
+LEFT JOIN game_rosters r2 ON r2.record_id = m.s2
+LEFT JOIN game_rosters r3 ON r3.record_id = m.s3
+LEFT JOIN game_rosters r4 ON r4.record_id = m.s4
+LEFT JOIN game_rosters r5 ON r5.record_id = m.s5
+LEFT JOIN game_rosters r6 ON r6.record_id = m.s6
+LEFT JOIN game_rosters r7 ON r7.record_id = m.s7
+LEFT JOIN game_rosters r8 ON r8.record_id = m.s8
+LEFT JOIN game_rosters r9 ON r9.record_id = m.s9
+  WHERE m.is_play
+)
+SELECT *, coalesce(list_contains(lineup, player_id), false) AS in_lineup FROM lined
+"""
+)

@@ -117,3 +117,85 @@ def orphan_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Da
     return tagged.where(F.col("game_id").isNull()).select(
         "source_file", "line_no", "event_type", reason.alias("reason")
     )
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the staging, over a view named ``event_lines``. It states
+# the same rules with a plain per-file window and is used to test the distributed plan above.
+# The helpers render the lenient casts as DuckDB expressions for the other reference queries.
+
+
+def sql_smallint(x: str, type_name: str = "SMALLINT") -> str:
+    digits = rf"regexp_extract({x}, '^\s*([+-]?\d*)', 1)"
+    return (
+        rf"(CASE WHEN regexp_matches({x}, '^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$') THEN TRY_CAST("
+        rf"CASE WHEN regexp_matches({digits}, '\d') THEN {digits} ELSE '0' END AS {type_name}) END)"
+    )
+
+
+def sql_boolean(x: str) -> str:
+    v = rf"lower(regexp_replace({x}, '^\s+|\s+$', '', 'g'))"
+    return f"(CASE WHEN {v} IN ('1', 'true') THEN true WHEN {v} IN ('0', 'false') THEN false END)"
+
+
+def sql_date(x: str) -> str:
+    return f"CAST(coalesce(try_strptime({x}, '%Y-%m-%d'), try_strptime({x}, '%Y/%m/%d')) AS DATE)"
+
+
+def sql_timestamp(x: str) -> str:
+    return f"coalesce(TRY_CAST({x} AS TIMESTAMP), try_strptime({x}, '%Y/%m/%d %I:%M%p'))"
+
+
+TAGGED_RECORDS_SQL = r"""
+WITH landed AS (
+  SELECT DISTINCT source_file, line_no, line FROM event_lines
+  WHERE source_file IS NOT NULL AND line_no IS NOT NULL
+), texts AS (
+  SELECT source_file, line_no,
+         CASE WHEN suffix(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS text
+  FROM landed
+), kept AS (
+  SELECT source_file, line_no, regexp_extract_all(',' || text, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1) AS tokens
+  FROM texts WHERE regexp_matches(text, '[^\x00-\x20]')
+), fields AS (
+  SELECT source_file, line_no, len(tokens) AS field_count,
+         list_transform(tokens, lambda t: nullif(CASE WHEN length(t) >= 2 AND starts_with(t, '"') AND suffix(t, '"')
+                                              THEN replace(substr(t, 2, length(t) - 2), '""', '"') ELSE t END, '')) AS f
+  FROM kept
+), recs AS (
+  SELECT source_file, line_no, field_count, f[1] AS event_type, f[2] AS col2, f[3] AS col3, f[4] AS col4,
+         f[5] AS col5, f[6] AS col6, f[7] AS col7
+  FROM fields
+), marked AS (
+  SELECT *, max(CASE WHEN event_type = 'id' THEN line_no END)
+              OVER (PARTITION BY source_file ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS id_line
+  FROM recs
+), spans AS (
+  SELECT source_file, min(line_no) AS first_line,
+         sum(max(line_no) - min(line_no) + 1) OVER (ORDER BY source_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM recs GROUP BY source_file
+)
+SELECT m.source_file, m.line_no, m.event_type, m.col2, m.col3, m.col4, m.col5, m.col6, m.col7,
+       h.col2 AS game_id, CAST(coalesce(s.before, 0) + m.line_no - s.first_line AS BIGINT) AS record_id,
+       m.field_count, m.id_line IS NOT NULL AS has_id_above
+FROM marked m
+JOIN spans s ON s.source_file = m.source_file
+LEFT JOIN recs h ON h.source_file = m.source_file AND h.line_no = m.id_line
+"""
+
+STAGED_RECORDS_SQL = f"""
+SELECT source_file, line_no, event_type, col2, col3, col4, col5, col6, col7, game_id, record_id
+FROM ({TAGGED_RECORDS_SQL}) tagged
+"""
+
+ORPHAN_RECORDS_SQL = f"""
+SELECT source_file, line_no, event_type,
+       CASE WHEN NOT has_id_above THEN 'no id above' ELSE 'empty id' END AS reason
+FROM ({TAGGED_RECORDS_SQL}) tagged
+WHERE game_id IS NULL
+"""
+
+
+def with_staged(body: str) -> str:
+    """A reference query over the staged records, available as ``staged``."""
+    return f"WITH staged AS ({STAGED_RECORDS_SQL}) {body}"

@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.casts import lenient_boolean, lenient_cast, lenient_integer
 from scorebook.operators.pivot import check_case_clashes, observed_keys, pivot_first
+from scorebook.plans.staging import (
+    STAGED_RECORDS_SQL,
+    sql_boolean,
+    sql_date,
+    sql_smallint,
+    sql_timestamp,
+    with_staged,
+)
 
 ADJUSTMENT_TAGS = ("badj", "padj", "ladj", "radj", "presadj")
 ROSTER_TAGS = ("start", "sub")
@@ -172,3 +180,113 @@ TABLE_BUILDERS = {
     "comments": comments,
     "adjustments": adjustments,
 }
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the tables, used to test the builders above. Each
+# ``*_SELECT`` reads a relation named ``staged``; ``with_tables`` makes all of them available
+# by table name to a reference query.
+
+# Game facts documented for info records; the reference game_info query pivots on these.
+STANDARD_INFO_KEYS = (
+    "visteam", "hometeam", "site", "date", "number", "starttime", "daynight", "usedh",
+    "umphome", "ump1b", "ump2b", "ump3b", "howscored", "pitches", "oscorer", "temp",
+    "winddir", "windspeed", "fieldcond", "precip", "sky", "timeofgame", "attendance",
+    "wp", "lp", "save", "inputtime",
+)
+
+
+def _sql_info_value(key: str) -> str:
+    value = f"arg_min(col3, record_id) FILTER (WHERE col2 = '{key}' AND col3 IS NOT NULL)"
+    t = INFO_TYPES.get(key)
+    if t == "smallint":
+        value = sql_smallint(value)
+    elif t == "int":
+        value = sql_smallint(value, "INTEGER")
+    elif t == "date":
+        value = sql_date(value)
+    elif t == "timestamp":
+        value = sql_timestamp(value)
+    return f'{value} AS "{key}"'
+
+
+GAME_EVENTS_SELECT = f"""
+SELECT record_id, game_id, {sql_smallint('col2')} AS inning, {sql_boolean('col3')} AS is_home_team,
+       col4 AS player_id, col5 AS "count", col6 AS pitches, col7 AS play_description
+FROM staged WHERE event_type = 'play'
+"""
+
+GAME_INFO_SELECT = f"""
+SELECT game_id, {', '.join(_sql_info_value(k) for k in sorted(set(STANDARD_INFO_KEYS) | set(INFO_TYPES)))}
+FROM staged
+WHERE event_type = 'info' AND game_id IS NOT NULL AND col2 IS NOT NULL
+GROUP BY game_id
+"""
+
+GAME_DATA_SELECT = f"""
+SELECT game_id, col2 AS metric_type, col3 AS player_code, {sql_smallint('col4')} AS metric_value
+FROM staged WHERE event_type = 'data'
+"""
+
+GAME_ROSTERS_SELECT = f"""
+SELECT game_id, record_id, event_type, col2 AS player_id, col3 AS player_name,
+       {sql_boolean('col4')} AS is_home_team, {sql_smallint('col5')} AS batting_order,
+       {sql_smallint('col6')} AS fielding_position
+FROM staged WHERE event_type IN ('start', 'sub')
+"""
+
+UMPIRE_CHANGE_EVENTS_SELECT = f"""
+SELECT record_id, game_id, {sql_smallint("string_split(col2, ',')[2]")} AS inning,
+       string_split(col2, ',')[3] AS position, string_split(col2, ',')[4] AS umpire_id
+FROM staged WHERE contains(col2, 'umpchange')
+"""
+
+COMMENTS_SELECT = """
+SELECT record_id, game_id, col2 AS comment
+FROM staged WHERE event_type = 'com' AND col2 IS NOT NULL AND NOT contains(col2, 'umpchange')
+"""
+
+ADJUSTMENTS_FLAT_SELECT = """
+SELECT record_id, game_id, event_type,
+       CASE event_type WHEN 'badj' THEN 'Batter Adjustment' WHEN 'padj' THEN 'Pitcher Adjustment'
+                       WHEN 'ladj' THEN 'Lineup Adjustment' WHEN 'radj' THEN 'Runner Adjustment'
+                       ELSE 'Pitcher Responsiblity Adjustment' END AS event_name,
+       CASE WHEN event_type <> 'ladj' THEN col2 END AS player_id,
+       CASE WHEN event_type IN ('badj', 'padj') THEN col3 END AS hand,
+       CASE WHEN event_type = 'ladj' THEN col2 END AS batting_team,
+       CASE WHEN event_type = 'ladj' THEN col3 END AS batting_order_position,
+       CASE WHEN event_type IN ('radj', 'presadj') THEN col3 END AS base
+FROM staged WHERE event_type IN ('badj', 'padj', 'ladj', 'radj', 'presadj')
+"""
+
+GAME_EVENTS_SQL = with_staged(GAME_EVENTS_SELECT)
+GAME_INFO_SQL = with_staged(GAME_INFO_SELECT)
+GAME_DATA_SQL = with_staged(GAME_DATA_SELECT)
+GAME_ROSTERS_SQL = with_staged(GAME_ROSTERS_SELECT)
+UMPIRE_CHANGE_EVENTS_SQL = with_staged(UMPIRE_CHANGE_EVENTS_SELECT)
+COMMENTS_SQL = with_staged(COMMENTS_SELECT)
+
+
+def with_tables(body: str) -> str:
+    """A reference query that can read ``staged`` and every table by name (adjustments as
+    ``adjustments_flat``)."""
+    return (
+        f"WITH staged AS ({STAGED_RECORDS_SQL}), game_events AS ({GAME_EVENTS_SELECT}), "
+        f"game_info AS ({GAME_INFO_SELECT}), game_data AS ({GAME_DATA_SELECT}), "
+        f"game_rosters AS ({GAME_ROSTERS_SELECT}), umpire_change_events AS ({UMPIRE_CHANGE_EVENTS_SELECT}), "
+        f"comments AS ({COMMENTS_SELECT}), adjustments_flat AS ({ADJUSTMENTS_FLAT_SELECT}) {body}"
+    )
+
+
+TABLE_ROW_COUNTS_SQL = with_tables(
+    """
+SELECT 'events_initial' AS table_name, count(*) AS row_count FROM staged
+UNION ALL SELECT 'game_events', count(*) FROM game_events
+UNION ALL SELECT 'game_info', count(*) FROM game_info
+UNION ALL SELECT 'game_data', count(*) FROM game_data
+UNION ALL SELECT 'game_rosters', count(*) FROM game_rosters
+UNION ALL SELECT 'umpire_change_events', count(*) FROM umpire_change_events
+UNION ALL SELECT 'comments', count(*) FROM comments
+UNION ALL SELECT 'adjustments', count(*) FROM adjustments_flat
+"""
+)
