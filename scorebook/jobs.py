@@ -9,6 +9,8 @@ contain records without a game; ``plans.build.full_build`` exposes strict mode.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from scorebook.plans.staging import STAGED_COLUMNS, orphan_records as orphan_pla
 from scorebook.sinks import jdbc
 from scorebook.sinks.publish import register_view, write_parquet
 from scorebook.sources import archives, landed
+from scorebook.streaming.incremental import IncrementalStaging, NewestVersions, line_stream, run_until_caught_up
 
 PREVIEW_ROWS = 20
 SEARCH_WORD = "rain"
@@ -224,6 +227,46 @@ def reissue_game_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.game_events(stage_plan(refreshed, lenient=True))
 
 
+# ------------------------------------------------------------------ streaming
+
+
+def _stream_state(spark: SparkSession, name: str, data_dir: str) -> str:
+    """State folder of one streaming job for one landing folder (so two landings never mix)."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{settings.output_root(spark)}/streams/{name}/{key}"
+
+
+def _run_staging_stream(spark: SparkSession, data_dir: str, name: str, **derived) -> IncrementalStaging:
+    state = _stream_state(spark, name, data_dir)
+    staging = IncrementalStaging(spark, state, **derived)
+    run_until_caught_up(line_stream(spark, data_dir, "event_lines*.parquet"), staging.process, f"{state}/_progress")
+    return staging
+
+
+def stream_stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage landed lines as they arrive; returns the staged records once caught up."""
+    return _run_staging_stream(spark, data_dir, "stage_records").staged()
+
+
+def stream_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play records per game, kept current as lines arrive."""
+    return _run_staging_stream(spark, data_dir, "play_counts", play_counts=True).play_counts()
+
+
+def stream_game_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per game, upserted as info records arrive (the lowest record wins)."""
+    return _run_staging_stream(spark, data_dir, "game_info", game_facts=True).game_info()
+
+
+def stream_reissue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest version of every file as originals and re-issues arrive in any order."""
+    state = _stream_state(spark, "reissue_upsert", data_dir)
+    newest = NewestVersions(spark, state)
+    stream = line_stream(spark, data_dir, "{event_lines,file_reissues}*.parquet")
+    run_until_caught_up(stream, newest.process, f"{state}/_progress")
+    return newest.lines()
+
+
 # ------------------------------------------------------------------ export
 
 

@@ -6,8 +6,8 @@ sequence (the rows sharing ``partition_cols``, ordered by ``order_col``). This i
 window sends a whole sequence to one task, and a single event file may hold a large share of
 all rows. Here the order column is cut into fixed-width blocks:
 
-1. one cheap aggregate finds, per block, the latest header inside it (the map-side partial
-   aggregate leaves one row per block);
+1. one aggregate finds, per block, the latest header inside it (map-side partial aggregation
+   leaves one row per block, and only header rows carry data);
 2. a window over that block summary carries the latest header of all earlier blocks into each
    block (one row per block, so a huge sequence is only ``rows / block_size`` rows there);
 3. the carry joins back on ``(sequence, block)`` and a running window inside each block (at
@@ -15,8 +15,10 @@ all rows. Here the order column is cut into fixed-width blocks:
 
 Groups are therefore bounded by ``block_size`` however skewed the sequences are. The carry
 table is small (one row per block), so adaptive execution broadcasts it when its measured size
-allows; otherwise the join shuffles on ``(sequence, block)``, the partitioning the block
-window needs anyway, so the big side is shuffled once either way.
+allows; otherwise the join shuffles the rows by ``(sequence, block)``, the partitioning the
+block window needs anyway. Either way the big side is shuffled exactly once. Callers whose
+header test is cheaper than their full row preparation should express ``is_header`` and
+``value`` on raw columns, so the summary scan does not pay for the full preparation.
 """
 
 from __future__ import annotations
@@ -42,9 +44,11 @@ class Fill:
 
 
 def block_of(order_col: Column, block_size: int) -> Column:
-    """Floor division of an integral order column into blocks (NULL stays NULL)."""
-    o = order_col.cast("long")
-    return ((o - F.pmod(o, F.lit(block_size))) / F.lit(block_size)).cast("long")
+    """Exact floor division of an integral order column by a power-of-two block size (an
+    arithmetic shift, so negative positions and the full 64-bit range work; NULL stays NULL)."""
+    if block_size < 1 or block_size & (block_size - 1):
+        raise ValueError(f"block_size must be a power of two, got {block_size}")
+    return F.shiftright(order_col.cast("long"), block_size.bit_length() - 1)
 
 
 def _null_safe_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -66,6 +70,7 @@ def forward_fill_many(
     carry_transform: Callable[[DataFrame], DataFrame] | None = None,
     drop_repeats: bool = False,
     null_safe_keys: bool = False,
+    checkpoint_blocks: bool = True,
 ) -> DataFrame:
     """Apply several fills over the same sequences in one pass.
 
@@ -89,8 +94,12 @@ def forward_fill_many(
         base = base.withColumn(name, F.when(is_header, F.struct(order.cast("long").alias("o"), f.value.alias("v"))))
         hdr_cols.append(name)
 
-    # 1. latest header per block
+    # 1. latest header per block. The summary has one row per block, so it is checkpointed
+    #    (reliably, in the session's checkpoint directory): the carry and anything derived
+    #    from it then read it once instead of re-running the scan for each use.
     blocks = base.groupBy(*keys).agg(*[F.max(h).alias(f"_ff_last{i}") for i, h in enumerate(hdr_cols)], *block_aggs)
+    if checkpoint_blocks:
+        blocks = blocks.checkpoint(eager=True)
     # 2. carry from all earlier blocks of the same sequence
     earlier = Window.partitionBy(*pcols).orderBy("_ff_block").rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.select(
@@ -137,6 +146,7 @@ def forward_fill(
     carry_transform: Callable[[DataFrame], DataFrame] | None = None,
     drop_repeats: bool = False,
     null_safe_keys: bool = False,
+    checkpoint_blocks: bool = True,
 ) -> DataFrame:
     """Add ``out_col``: ``value`` of the latest header at or before each row of its sequence
     (see ``forward_fill_many`` for the options). The result keeps ``_ff_block``, and any
@@ -151,6 +161,7 @@ def forward_fill(
         carry_transform=carry_transform,
         drop_repeats=drop_repeats,
         null_safe_keys=null_safe_keys,
+        checkpoint_blocks=checkpoint_blocks,
     )
 
 

@@ -34,20 +34,36 @@ STAGED_SCHEMA = (
 HEADER_TAG = "id"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Landed lines to raw records: ``source_file, line_no, event_type, col2..col7,
-    field_count`` (the number of CSV fields before later ones are dropped)."""
+# A line whose first CSV field is exactly "id" (bare, or quoted without a doubled quote).
+# Matching the raw text avoids tokenizing every line just to find the game headers.
+_HEADER_LINE = r'^(?:id(?:,|\z)|"id"(?!"))'
+
+
+def kept_lines(lines: DataFrame) -> DataFrame:
+    """``source_file, line_no, _text``: one trailing CR dropped, blank lines skipped."""
     text = strip_line_terminator(F.col("line"))
-    kept = lines.select("source_file", "line_no", text.alias("_text")).where(has_visible_char(F.col("_text")))
-    tokenized = kept.select("source_file", "line_no", csv_tokens(F.col("_text")).alias("_tokens"))
+    placed = lines.where(F.col("line_no").isNotNull() & F.col("source_file").isNotNull())
+    return placed.select("source_file", "line_no", text.alias("_text")).where(has_visible_char(F.col("_text")))
+
+
+def parse_text(df: DataFrame) -> DataFrame:
+    """Replace ``_text`` by the seven-string record and ``field_count`` (the number of CSV
+    fields before later ones are dropped)."""
+    others = [c for c in df.columns if c != "_text"]
+    tokenized = df.select(*others, csv_tokens(F.col("_text")).alias("_tokens"))
     return tokenized.select(
-        "source_file",
-        "line_no",
+        *others,
         *[csv_field(F.col("_tokens"), i).alias(name) for i, name in enumerate(RECORD_COLUMNS)],
         F.size("_tokens").alias("field_count"),
     )
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Landed lines to raw records: ``source_file, line_no, event_type, col2..col7,
+    field_count``."""
+    return parse_text(kept_lines(lines))
+
+
 def _with_file_offsets(carry: DataFrame) -> DataFrame:
     files = carry.groupBy("source_file").agg(
         F.min("_first_line").alias("_file_first"), F.max("_last_line").alias("_file_last")
@@ -61,14 +77,19 @@ def _with_file_offsets(carry: DataFrame) -> DataFrame:
 
 def tag_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """All staged columns (game_id NULL where there is no game) plus ``field_count`` and
-    ``has_id_above`` (whether any ``id`` record is at or above the line in its file)."""
-    records = parse_lines(lines.where(F.col("line_no").isNotNull() & F.col("source_file").isNotNull()))
+    ``has_id_above`` (whether any ``id`` record is at or above the line in its file).
+
+    Only ``id`` lines are tokenized before the shuffle (to carry their game id); every other
+    line travels as text and is parsed after it, so parsing is spread over all shuffle
+    partitions however the input files are split."""
+    texts = kept_lines(lines)
+    is_header = F.col("_text").rlike(_HEADER_LINE)
     filled = forward_fill(
-        records,
+        texts,
         partition_cols=["source_file"],
         order_col="line_no",
-        is_header=F.col("event_type") == F.lit(HEADER_TAG),
-        value=F.col("col2"),
+        is_header=is_header,
+        value=F.when(is_header, csv_field(csv_tokens(F.col("_text")), 1)),
         out_col="game_id",
         found_col="has_id_above",
         block_size=block_size,
@@ -77,12 +98,16 @@ def tag_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataF
         drop_repeats=True,
     )
     record_id = F.col("_file_offset") + (F.col("line_no") - F.col("_file_first"))
-    return filled.select(
+    numbered = filled.select(
+        "source_file", "line_no", "_text", "game_id", record_id.cast("long").alias("record_id"), "has_id_above"
+    )
+    parsed = parse_text(numbered)
+    return parsed.select(
         "source_file",
         "line_no",
         *RECORD_COLUMNS,
         "game_id",
-        record_id.cast("long").alias("record_id"),
+        "record_id",
         "field_count",
         "has_id_above",
     )

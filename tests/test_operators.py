@@ -45,7 +45,7 @@ def _brute_fill(rows):
     return out
 
 
-@pytest.mark.parametrize("seed,block", [(1, 4), (2, 7), (3, 1 << 18)])
+@pytest.mark.parametrize("seed,block", [(1, 4), (2, 8), (3, 1 << 18)])
 def test_forward_fill_matches_brute_force(spark, seed, block):
     rows = _random_rows(seed)
     df = spark.createDataFrame(rows, "rid long, k string, o long, h boolean, v string")

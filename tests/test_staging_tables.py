@@ -110,7 +110,7 @@ def test_result_does_not_depend_on_partitioning(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/odd/event_lines.parquet")
     one = stage_records(lines.repartition(1), lenient=True, block_size=512)
     many = stage_records(lines.repartition(16, "line"), lenient=True, block_size=1 << 18)
-    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)
 
 
 def test_game_info_case_clash(spark):
