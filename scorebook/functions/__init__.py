@@ -8,6 +8,7 @@ from scorebook.functions.casts import (
 )
 from scorebook.functions.csv_fields import (
     csv_field,
+    csv_record,
     csv_tokens,
     strip_line_terminator,
     has_visible_char,
@@ -20,6 +21,7 @@ __all__ = [
     "lenient_integer",
     "lenient_timestamp",
     "csv_field",
+    "csv_record",
     "csv_tokens",
     "strip_line_terminator",
     "has_visible_char",

@@ -15,21 +15,31 @@ from pyspark.sql.types import DataType
 # An integer, optionally signed, optionally followed by a decimal fraction (".5" is 0).
 _NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 _INTEGER_PART = r"^\s*([+-]?\d*)"
+_PLAIN_INTEGER = r"^[+-]?\d+$"
 
 # Formats tried after the standard date and timestamp forms.
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy/M/d")
 TIMESTAMP_FORMATS = ("yyyy/M/d h:mma",)
 
 
+# The white space that surrounding-space rules ignore (that of regex ``\s``).
+WHITESPACE = " \t\n\x0b\x0c\r"
+
+
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def lenient_integer(c: Column, data_type: DataType | str) -> Column:
     """Integer cast: '12.5' gives 12, ' 61' gives 61; non-numbers and overflow give NULL."""
-    digits = F.regexp_extract(c, _INTEGER_PART, 1)
+    stripped = _strip(c)
+    plain = stripped.try_cast(data_type)
+    digits = F.regexp_extract(stripped, _INTEGER_PART, 1)
     whole = F.when(digits.rlike(r"\d"), digits).otherwise(F.lit("0"))
-    return F.when(c.rlike(_NUMBER_TEXT), whole.try_cast(data_type))
+    # plain integers (the common case) need no regular expression
+    return F.when(plain.isNotNull() & stripped.rlike(_PLAIN_INTEGER), plain).when(
+        stripped.rlike(_NUMBER_TEXT), whole.try_cast(data_type)
+    )
 
 
 def lenient_boolean(c: Column) -> Column:

@@ -1,13 +1,12 @@
 """CSV field extraction as native Spark expressions.
 
 Event-file lines are parsed with comma separators and double-quote quoting: a quoted field
-keeps its commas, and a doubled quote inside quotes stands for one quote. Parsing runs as a
-JVM regular expression so it stays inside whole-stage code generation and never crosses to
-Python.
-
-The tokenizer is applied to ``',' + line`` so that every field match starts with a comma and
-is never empty; possessive quantifiers keep long quoted comments (several KB) from deep
-backtracking.
+keeps its commas, and a doubled quote inside quotes stands for one quote; spaces are kept and
+empty fields (also ``""``) are NULL. ``csv_record`` uses Spark's own CSV parser for a fixed
+number of fields. ``csv_tokens`` splits a line into all of its raw fields with a JVM regular
+expression (used where the number of fields matters); it is applied to ``',' + line`` so that
+every field match starts with a comma and is never empty, and possessive quantifiers keep
+long quoted comments (several KB) from deep backtracking.
 """
 
 from __future__ import annotations
@@ -30,6 +29,26 @@ def has_visible_char(line: Column) -> Column:
     return line.rlike(r"[^\x00-\x20]")
 
 
+# Spark CSV options giving the rules above: "" inside quotes is one quote, no trimming, no
+# limit on field length.
+CSV_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "maxCharsPerColumn": "-1",
+}
+
+
+def csv_record(line: Column, names: list[str]) -> Column:
+    """Struct of the first ``len(names)`` CSV fields of ``line`` as strings (later fields are
+    dropped, missing ones are NULL; empty strings are left to the caller)."""
+    schema = ", ".join(f"`{n}` STRING" for n in names)
+    return F.from_csv(line, schema, CSV_OPTIONS)
+
+
 def csv_tokens(line: Column) -> Column:
     """All raw CSV fields of ``line`` (quotes still in place), as an array."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_REGEX), 1)

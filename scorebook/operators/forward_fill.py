@@ -8,8 +8,9 @@ all rows. Here the order column is cut into fixed-width blocks:
 
 1. one aggregate finds, per block, the latest header inside it (map-side partial aggregation
    leaves one row per block, and only header rows carry data);
-2. a window over that block summary carries the latest header of all earlier blocks into each
-   block (one row per block, so a huge sequence is only ``rows / block_size`` rows there);
+2. the latest header of all earlier blocks is carried into each block, by the same blocked
+   fill applied to the block summary (one row per block), so even a sequence of billions of
+   rows never forms a large window group at any level;
 3. the carry joins back on ``(sequence, block)`` and a running window inside each block (at
    most ``block_size`` distinct positions per group) finishes the fill.
 
@@ -29,7 +30,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_SIZE = 1 << 18
+# Rows per block: the window operator keeps a group of up to 4096 rows in its in-memory buffer.
+DEFAULT_BLOCK_SIZE = 1 << 12
+# Levels of blocks: the carry between blocks is itself a blocked forward fill over the block
+# summary, so with two levels a window group never exceeds one block even for a sequence of
+# block_size ** 3 rows; beyond that the top-level groups grow slowly (rows / block_size ** 2).
+DEFAULT_LEVELS = 2
 
 
 @dataclass(frozen=True)
@@ -71,6 +77,8 @@ def forward_fill_many(
     drop_repeats: bool = False,
     null_safe_keys: bool = False,
     checkpoint_blocks: bool = True,
+    levels: int = DEFAULT_LEVELS,
+    distinct_positions: bool = False,
 ) -> DataFrame:
     """Apply several fills over the same sequences in one pass.
 
@@ -81,7 +89,9 @@ def forward_fill_many(
     every row through the same join. ``drop_repeats`` keeps one row per (sequence, order)
     position, for inputs whose repeated rows are exact copies. ``null_safe_keys`` treats NULL
     partition values as one sequence; leave it off when they are never NULL, so the join keeps
-    the block window's partitioning.
+    the block window's partitioning. ``levels`` is the depth of the block hierarchy (1: a
+    plain window over the block summary). ``distinct_positions`` promises that rows sharing a
+    position in a sequence are exact copies, which allows a cheaper window frame.
     """
     pcols = list(partition_cols)
     keys = [*pcols, "_ff_block"]
@@ -101,11 +111,14 @@ def forward_fill_many(
     if checkpoint_blocks:
         blocks = blocks.checkpoint(eager=True)
     # 2. carry from all earlier blocks of the same sequence
-    earlier = Window.partitionBy(*pcols).orderBy("_ff_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select(
-        *[c for c in blocks.columns if not c.startswith("_ff_last")],
-        *[F.max(f"_ff_last{i}").over(earlier).alias(f"_ff_carry{i}") for i in range(len(fills))],
-    )
+    carried = _carry_from_earlier_blocks(blocks, pcols, len(fills), block_size, levels, null_safe_keys)
+    carry = blocks.drop(*[f"_ff_last{i}" for i in range(len(fills))])
+    if null_safe_keys:
+        carry = carry.join(carried, on=_null_safe_condition(carry, carried, keys), how="left").select(
+            carry["*"], *[carried[f"_ff_carry{i}"] for i in range(len(fills))]
+        )
+    else:
+        carry = carry.join(carried, on=keys, how="left")
     if carry_transform is not None:
         carry = carry_transform(carry)
 
@@ -115,8 +128,14 @@ def forward_fill_many(
         joined = joined.select(base["*"], *[carry[c] for c in carry.columns if c not in keys])
     else:
         joined = base.join(carry, on=keys, how="left")
+    # With distinct positions (or exact copies at a position) a running maximum over a ROWS
+    # frame is exact and much cheaper; otherwise a RANGE frame lets rows at one position see
+    # every header there.
     in_block = Window.partitionBy(*keys).orderBy(order)
-    within = in_block.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    if distinct_positions:
+        within = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    else:
+        within = in_block.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined
     for i, f in enumerate(fills):
         latest = F.coalesce(F.max(hdr_cols[i]).over(within), F.col(f"_ff_carry{i}"))
@@ -132,6 +151,48 @@ def forward_fill_many(
     return out.drop(*drop)
 
 
+def _carry_from_earlier_blocks(
+    blocks: DataFrame, pcols: list[str], n: int, block_size: int, levels: int, null_safe_keys: bool
+) -> DataFrame:
+    """Per block, the latest header struct of all strictly earlier blocks of its sequence.
+
+    With one level this is a window over the block summary. With more, it is a forward fill
+    over the summary itself: each block contributes a header at position ``2*block`` and a
+    probe at ``2*block - 1``, so the probe sees exactly the blocks before it."""
+    last = [f"_ff_last{i}" for i in range(n)]
+    if levels <= 1:
+        earlier = Window.partitionBy(*pcols).orderBy("_ff_block").rowsBetween(Window.unboundedPreceding, -1)
+        return blocks.select(
+            *pcols, "_ff_block", *[F.max(c).over(earlier).alias(f"_ff_carry{i}") for i, c in enumerate(last)]
+        )
+    headers = blocks.select(
+        *pcols, (F.col("_ff_block") * 2).alias("_ff_pos"), F.lit(False).alias("_ff_probe"), *last
+    )
+    probes = blocks.select(
+        *pcols,
+        (F.col("_ff_block") * 2 - 1).alias("_ff_pos"),
+        F.lit(True).alias("_ff_probe"),
+        *[F.lit(None).cast(blocks.schema[c].dataType).alias(c) for c in last],
+    )
+    fills = [Fill(f"_ff_prior{i}", F.col(c).isNotNull() & ~F.col("_ff_probe"), F.col(c)) for i, c in enumerate(last)]
+    filled = forward_fill_many(
+        headers.unionByName(probes),
+        partition_cols=pcols,
+        order_col="_ff_pos",
+        fills=fills,
+        block_size=block_size,
+        null_safe_keys=null_safe_keys,
+        checkpoint_blocks=False,
+        levels=levels - 1,
+        distinct_positions=True,
+    )
+    return filled.where(F.col("_ff_probe")).select(
+        *pcols,
+        F.shiftright(F.col("_ff_pos") + 1, 1).alias("_ff_block"),
+        *[F.col(f"_ff_prior{i}").alias(f"_ff_carry{i}") for i in range(n)],
+    )
+
+
 def forward_fill(
     df: DataFrame,
     *,
@@ -147,6 +208,8 @@ def forward_fill(
     drop_repeats: bool = False,
     null_safe_keys: bool = False,
     checkpoint_blocks: bool = True,
+    levels: int = DEFAULT_LEVELS,
+    distinct_positions: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: ``value`` of the latest header at or before each row of its sequence
     (see ``forward_fill_many`` for the options). The result keeps ``_ff_block``, and any
@@ -162,6 +225,8 @@ def forward_fill(
         drop_repeats=drop_repeats,
         null_safe_keys=null_safe_keys,
         checkpoint_blocks=checkpoint_blocks,
+        levels=levels,
+        distinct_positions=distinct_positions,
     )
 
 

@@ -347,7 +347,9 @@ def lineup_at_each_play(game_events: DataFrame, game_rosters: DataFrame) -> Data
         Fill(f"_slot{k}", (~F.col("_is_play")) & (F.col("batting_order") == k), F.col("player_id"))
         for k in range(1, LINEUP_SLOTS + 1)
     ]
-    filled = forward_fill_many(seq, partition_cols=["game_id", "_side"], order_col="record_id", fills=fills)
+    filled = forward_fill_many(
+        seq, partition_cols=["game_id", "_side"], order_col="record_id", fills=fills, distinct_positions=True
+    )
     lineup = F.array(*[F.col(f"_slot{k}") for k in range(1, LINEUP_SLOTS + 1)])
     plays = filled.where(F.col("_is_play")).select("game_id", "inning", "is_home_team", "player_id", lineup.alias("lineup"))
     in_lineup = F.coalesce(F.exists("lineup", lambda x: x == F.col("player_id")), F.lit(False))
@@ -358,7 +360,9 @@ def pitcher_at_each_play(game_events: DataFrame, game_rosters: DataFrame) -> Dat
     """The fielding side's pitcher at each play: its latest roster row at position 1."""
     seq = _side_sequences(game_events, game_rosters, ~F.col("is_home_team"))
     fills = [Fill("pitcher", (~F.col("_is_play")) & (F.col("fielding_position") == 1), F.col("player_id"))]
-    filled = forward_fill_many(seq, partition_cols=["game_id", "_side"], order_col="record_id", fills=fills)
+    filled = forward_fill_many(
+        seq, partition_cols=["game_id", "_side"], order_col="record_id", fills=fills, distinct_positions=True
+    )
     return filled.where(F.col("_is_play")).select(
         "game_id", "inning", "is_home_team", F.col("player_id").alias("batter"), "pitcher"
     )

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.csv_fields import csv_field, csv_tokens, has_visible_char, strip_line_terminator
+from scorebook.functions.csv_fields import csv_record, csv_tokens, has_visible_char, strip_line_terminator
 from scorebook.operators.forward_fill import DEFAULT_BLOCK_SIZE, forward_fill
 from scorebook.operators.offsets import exclusive_prefix_sum
 
@@ -48,13 +48,13 @@ def kept_lines(lines: DataFrame) -> DataFrame:
 
 def parse_text(df: DataFrame) -> DataFrame:
     """Replace ``_text`` by the seven-string record and ``field_count`` (the number of CSV
-    fields before later ones are dropped)."""
+    fields before later ones are dropped; only computed when a consumer uses it)."""
     others = [c for c in df.columns if c != "_text"]
-    tokenized = df.select(*others, csv_tokens(F.col("_text")).alias("_tokens"))
-    return tokenized.select(
+    parsed = df.select(*others, csv_record(F.col("_text"), RECORD_COLUMNS).alias("_rec"), "_text")
+    return parsed.select(
         *others,
-        *[csv_field(F.col("_tokens"), i).alias(name) for i, name in enumerate(RECORD_COLUMNS)],
-        F.size("_tokens").alias("field_count"),
+        *[F.nullif(F.col(f"_rec.{name}"), F.lit("")).alias(name) for name in RECORD_COLUMNS],
+        F.size(csv_tokens(F.col("_text"))).alias("field_count"),
     )
 
 
@@ -89,13 +89,14 @@ def tag_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataF
         partition_cols=["source_file"],
         order_col="line_no",
         is_header=is_header,
-        value=F.when(is_header, csv_field(csv_tokens(F.col("_text")), 1)),
+        value=F.when(is_header, F.nullif(csv_record(F.col("_text"), ["tag", "game"])["game"], F.lit(""))),
         out_col="game_id",
         found_col="has_id_above",
         block_size=block_size,
         block_aggs=[F.min("line_no").alias("_first_line"), F.max("line_no").alias("_last_line")],
         carry_transform=_with_file_offsets,
         drop_repeats=True,
+        distinct_positions=True,
     )
     record_id = F.col("_file_offset") + (F.col("line_no") - F.col("_file_first"))
     numbered = filled.select(
