@@ -20,6 +20,7 @@ from scorebook.operators.frames import cast_columns, preview, rename_columns, sp
 from scorebook.operators.pivot import pivot_first
 from scorebook.plans import build as build_plan
 from scorebook.plans import quality, reissue, reports, tables
+from scorebook.plans.merge import PublishedPlays
 from scorebook.plans.staging import STAGED_COLUMNS, orphan_records as orphan_plan, stage_records as stage_plan, tag_records
 from scorebook.sinks import jdbc
 from scorebook.sinks.publish import register_view, write_parquet
@@ -223,17 +224,28 @@ def reissue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reissue_game_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    refreshed = reissue_refresh(spark, data_dir)
-    return tables.game_events(stage_plan(refreshed, lenient=True))
+    """The published play table with re-issues merged in: the first run publishes the plays of
+    the landed files, and each run replaces only the plays of files re-issued since."""
+    location = f"{settings.output_root(spark)}/reissued_game_events/{_source_key(data_dir)}"
+    published = PublishedPlays(spark, location)
+    lines, reissues = _lines(spark, data_dir), landed.file_reissues(spark, data_dir)
+    if not published.exists():
+        published.load(lines)
+    published.apply_reissues(lines, reissues)
+    return published.read()
 
 
 # ------------------------------------------------------------------ streaming
 
 
+def _source_key(data_dir: str) -> str:
+    """Short stable name for a landing folder, so state of two landings never mixes."""
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 def _stream_state(spark: SparkSession, name: str, data_dir: str) -> str:
-    """State folder of one streaming job for one landing folder (so two landings never mix)."""
-    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{settings.output_root(spark)}/streams/{name}/{key}"
+    """State folder of one streaming job for one landing folder."""
+    return f"{settings.output_root(spark)}/streams/{name}/{_source_key(data_dir)}"
 
 
 def _run_staging_stream(spark: SparkSession, data_dir: str, name: str, **derived) -> IncrementalStaging:

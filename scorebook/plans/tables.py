@@ -53,9 +53,11 @@ def _smallint(c: Column) -> Column:
     return lenient_integer(c, "smallint")
 
 
-def game_events(staged: DataFrame) -> DataFrame:
-    """``play`` records: inning and batting side typed, the play itself left undecoded."""
+def game_events(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``play`` records: inning and batting side typed, the play itself left undecoded.
+    ``keep`` names staged columns to carry in front (e.g. the source position)."""
     return staged.where(F.col("event_type") == "play").select(
+        *keep,
         "record_id",
         "game_id",
         _smallint(F.col("col2")).alias("inning"),

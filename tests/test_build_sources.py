@@ -100,3 +100,31 @@ def test_jobs_on_smallest_scale(spark, data_root):
     assert jobs.game_count(spark, d).first().id_records > 0
     assert jobs.land_archive_lines(spark, d).count() > 0
     assert jobs.distinct_players_per_season_approx(spark, d).count() > 0
+
+
+def test_published_plays_merge_only_changed_files(spark, scratch_dir):
+    from scorebook.plans.merge import PublishedPlays
+    from scorebook.plans.staging import stage_records
+    from scorebook.plans.tables import game_events
+
+    original = lines_df(spark, {
+        "events/a.EVN": ["id,G1", "play,1,0,p1,00,,OLD"],
+        "events/b.EVN": ["id,G2", "play,1,0,p2,00,,KEEP", "play,2,0,p2,00,,KEEP2"],
+    }, "2020-01-01 00:00:00")
+    reissued = lines_df(spark, {"events/a.EVN": ["id,G1", "com,fixed", "play,1,0,p1,00,,NEW", "play,2,1,p3,00,,ADDED"]},
+                        "2021-01-01 00:00:00")
+    published = PublishedPlays(spark, f"{scratch_dir}/plays", buckets=4)
+    published.load(original)
+    before = {r.play_description for r in published.read().collect()}
+    assert before == {"OLD", "KEEP", "KEEP2"}
+    published.apply_reissues(original, reissued)
+    published.apply_reissues(original, reissued)  # applying again changes nothing
+    merged = sorted((r.record_id, r.game_id, r.play_description) for r in published.read().collect())
+    batch = game_events(stage_records(newest_versions_lines(original, reissued), lenient=True))
+    expected = sorted((r.record_id, r.game_id, r.play_description) for r in batch.collect())
+    assert merged == expected
+    assert [d for _, _, d in merged] == ["NEW", "ADDED", "KEEP", "KEEP2"]
+
+
+def newest_versions_lines(original, reissued):
+    return reissue.newest_versions(original, reissued)
