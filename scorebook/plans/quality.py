@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.casts import lenient_boolean, lenient_cast, lenient_integer
-from scorebook.plans.staging import TAGGED_RECORDS_SQL, sql_boolean, sql_smallint
+from scorebook.plans.staging import TAGGED_RECORDS_SQL, sql_boolean, sql_date, sql_smallint, sql_timestamp
 from scorebook.plans.tables import (
     ADJUSTMENT_TAGS,
     INFO_TYPES,
@@ -49,7 +49,7 @@ def table_row_counts(staged: DataFrame, staging_name: str = "events_initial") ->
     return out
 
 
-def routed(staged_cols=None) -> Column:
+def routed() -> Column:
     """True for records that at least one of the seven tables uses."""
     tag, col2 = F.col("event_type"), F.col("col2")
     return F.coalesce(
@@ -336,3 +336,41 @@ SELECT p.source_file, p.lines, coalesce(r.records, 0) AS records, p.lines - coal
 FROM per_file p LEFT JOIN recs r ON r.source_file = p.source_file
 """
 )
+
+
+def _sql_typed(raw: str, type_name: str) -> str:
+    if type_name == "smallint":
+        return sql_smallint(raw)
+    if type_name == "int":
+        return sql_smallint(raw, "INTEGER")
+    if type_name == "date":
+        return sql_date(raw)
+    return sql_timestamp(raw)
+
+
+CAST_QUARANTINE_SQL = with_tables(
+    """
+, candidates AS (
+  SELECT 'game_events' AS table_name, 'inning' AS column_name, source_file, line_no, col2 AS raw_value,
+         """ + sql_smallint("col2") + """ IS NULL AS failed FROM staged WHERE event_type = 'play'
+  UNION ALL SELECT 'game_events', 'is_home_team', source_file, line_no, col3, """ + sql_boolean("col3") + """ IS NULL
+    FROM staged WHERE event_type = 'play'
+  UNION ALL SELECT 'game_rosters', 'is_home_team', source_file, line_no, col4, """ + sql_boolean("col4") + """ IS NULL
+    FROM staged WHERE event_type IN ('start', 'sub')
+  UNION ALL SELECT 'game_rosters', 'batting_order', source_file, line_no, col5, """ + sql_smallint("col5") + """ IS NULL
+    FROM staged WHERE event_type IN ('start', 'sub')
+  UNION ALL SELECT 'game_rosters', 'fielding_position', source_file, line_no, col6, """ + sql_smallint("col6") + """ IS NULL
+    FROM staged WHERE event_type IN ('start', 'sub')
+  UNION ALL SELECT 'game_data', 'metric_value', source_file, line_no, col4, """ + sql_smallint("col4") + """ IS NULL
+    FROM staged WHERE event_type = 'data'
+  UNION ALL SELECT 'umpire_change_events', 'inning', source_file, line_no, string_split(col2, ',')[2],
+         """ + sql_smallint("string_split(col2, ',')[2]") + """ IS NULL FROM staged WHERE contains(col2, 'umpchange')
+""" + "".join(
+        f"""  UNION ALL SELECT 'game_info', '{k}', source_file, line_no, col3, {_sql_typed("col3", t)} IS NULL
+    FROM staged WHERE event_type = 'info' AND game_id IS NOT NULL AND col2 = '{k}'
+"""
+        for k, t in INFO_TYPES.items()
+    ) + """)
+SELECT table_name, column_name, source_file, line_no, raw_value FROM candidates WHERE raw_value IS NOT NULL AND failed
+"""
+)

@@ -22,15 +22,6 @@ def season_of(date_col: Column) -> Column:
     return F.year(date_col).cast("int")
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    joined = left.join(right, cond, how)
-    return joined.select(left["*"], *[right[c] for c in right.columns if c not in cols])
-
-
 def _game_seasons(game_info: DataFrame) -> DataFrame:
     return game_info.select("game_id", season_of(F.col("date")).alias("season"))
 

@@ -31,7 +31,6 @@ STAGED_SCHEMA = (
     "source_file STRING, line_no BIGINT, event_type STRING, col2 STRING, col3 STRING, col4 STRING, "
     "col5 STRING, col6 STRING, col7 STRING, game_id STRING, record_id BIGINT"
 )
-HEADER_TAG = "id"
 
 
 # A line whose first CSV field is exactly "id" (bare, or quoted without a doubled quote).

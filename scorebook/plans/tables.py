@@ -292,3 +292,17 @@ UNION ALL SELECT 'comments', count(*) FROM comments
 UNION ALL SELECT 'adjustments', count(*) FROM adjustments_flat
 """
 )
+
+PUBLISHED_ROW_COUNTS_SQL = with_tables(
+    """
+SELECT 'game_events' AS table_name, count(*) AS row_count FROM game_events
+UNION ALL SELECT 'game_info', count(*) FROM game_info
+UNION ALL SELECT 'game_data', count(*) FROM game_data
+UNION ALL SELECT 'game_rosters', count(*) FROM game_rosters
+UNION ALL SELECT 'umpire_change_events', count(*) FROM umpire_change_events
+UNION ALL SELECT 'comments', count(*) FROM comments
+UNION ALL SELECT 'adjustments', count(*) FROM adjustments_flat
+"""
+)
+
+FIRST_RECORDS_SQL = with_staged("SELECT * FROM staged ORDER BY source_file, line_no LIMIT 20")
