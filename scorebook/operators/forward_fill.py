@@ -30,6 +30,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebook.operators.offsets import exclusive_prefix_sum
+
 # Rows per block: the window operator keeps a group of up to 4096 rows in its in-memory buffer.
 DEFAULT_BLOCK_SIZE = 1 << 12
 # Levels of blocks: the carry between blocks is itself a blocked forward fill over the block
@@ -239,14 +241,17 @@ def sequence_number(
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """1-based position of each row in its sequence by ``order_col`` (ties in arbitrary but
-    fixed order), computed per block plus the row count of all earlier blocks, so no sequence
-    is ranked in a single task."""
+    fixed order). Rows are numbered inside blocks; each block adds the row count of all
+    earlier blocks of its sequence, taken from a distributed prefix sum over the block counts
+    in (sequence, block) order minus the sum before the sequence's first block. No sequence is
+    ranked in a single task. Partition values must not be NULL."""
     pcols = list(partition_cols)
     keys = [*pcols, "_sn_block"]
     base = df.withColumn("_sn_block", block_of(F.col(order_col), block_size))
     counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sn_rows"))
-    earlier = Window.partitionBy(*pcols).orderBy("_sn_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = counts.select(*keys, F.coalesce(F.sum("_sn_rows").over(earlier), F.lit(0)).alias("_sn_before"))
+    running = exclusive_prefix_sum(counts, keys, "_sn_rows", "_sn_global")
+    starts = running.groupBy(*pcols).agg(F.min("_sn_global").alias("_sn_start"))
+    carry = running.join(starts, pcols).select(*keys, (F.col("_sn_global") - F.col("_sn_start")).alias("_sn_before"))
     joined = base.join(carry, on=keys, how="left")
     local = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(order_col)))
     return joined.withColumn(out_col, (F.col("_sn_before") + local).cast("long")).drop("_sn_block", "_sn_before")
