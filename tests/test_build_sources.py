@@ -128,3 +128,41 @@ def test_published_plays_merge_only_changed_files(spark, scratch_dir):
 
 def newest_versions_lines(original, reissued):
     return reissue.newest_versions(original, reissued)
+
+
+def test_event_files_from_directories(spark, scratch_dir):
+    import os
+
+    from scorebook.sources.event_files import land_event_files, read_archives
+
+    root = os.path.join(scratch_dir, "landing")
+    # made-up event files, a nested old file, a stray readme and a Latin-1 name
+    layout = {
+        "events/2001AAA.EVN": b"id,AAA200104010\r\nplay,1,0,p1,00,,S8\r\n",
+        "events/old/1990AAA.EVN": b"id,OLD\n",
+        "events/readme.txt": b"not an event file\n",
+        "ngl_b/1930BBB.EVB": b"id,BBB193005050\nstart,p2,\"Pe\xf1a\",1,1,1",
+        "rosters/AAA2001.ROS": b"p1,Alpha,Ada\n",
+    }
+    for rel, data in layout.items():
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "wb") as f:
+            f.write(data)
+    got = {(r.source_file, r.line_no): r.line for r in land_event_files(spark, root, name_glob="*.EV?").collect()}
+    assert got == {
+        ("events/2001AAA.EVN", 1): "id,AAA200104010",
+        ("events/2001AAA.EVN", 2): "play,1,0,p1,00,,S8",
+        ("ngl_b/1930BBB.EVB", 1): "id,BBB193005050",
+        ("ngl_b/1930BBB.EVB", 2): 'start,p2,"Pe�a",1,1,1',
+    }
+    latin = {r.line_no: r.line for r in land_event_files(spark, root, encoding="ISO-8859-1", name_glob="*.EVB").collect()}
+    assert latin[2] == 'start,p2,"Peña",1,1,1'
+    everything = {r.source_file for r in land_event_files(spark, root).collect()}
+    assert "events/readme.txt" in everything and "events/old/1990AAA.EVN" not in everything
+    zdir = os.path.join(scratch_dir, "zips")
+    os.makedirs(zdir)
+    with open(os.path.join(zdir, "bundle.zip"), "wb") as f:
+        f.write(_zip_bytes())
+    arch = read_archives(spark, zdir)
+    assert [r.archive_name for r in arch.collect()] == ["bundle.zip"]
+    assert archives.land_archive_lines(arch).count() == 6
