@@ -279,6 +279,10 @@ def stream_reissue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest.lines()
 
 
+def reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reissue.reissued_files(_lines(spark, data_dir), landed.file_reissues(spark, data_dir))
+
+
 # ------------------------------------------------------------------ export
 
 
@@ -473,6 +477,11 @@ def doubleheaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.doubleheaders(_tables(spark, data_dir).game_info)
 
 
+def pitch_data_coverage_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return reports.pitch_data_coverage_by_season(t.game_events, t.game_info)
+
+
 def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.player_name_variants(tables.game_rosters(_staged(spark, data_dir)))
 

@@ -37,6 +37,29 @@ def changed_files(lines: DataFrame, reissues: DataFrame) -> DataFrame:
     )
 
 
+def reissued_files(lines: DataFrame, reissues: DataFrame) -> DataFrame:
+    """One row per re-issued file: versions received (the original landing included), the
+    original and newest modification times, whether a re-issue replaces the original, and
+    how many re-issued versions are no newer than the original (stale deliveries)."""
+    original = lines.groupBy("source_file").agg(F.max("file_modified").alias("original_modified"))
+    versions = reissues.select("source_file", "file_modified").distinct()
+    per_file = versions.join(original, "source_file", "left").groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("_reissued_versions"),
+        F.max("file_modified").alias("_newest_reissue"),
+        F.max("original_modified").alias("original_modified"),
+        F.count_if(F.col("file_modified") <= F.col("original_modified")).alias("stale_versions"),
+    )
+    newest = F.greatest("_newest_reissue", "original_modified")
+    return per_file.select(
+        "source_file",
+        (F.col("_reissued_versions") + F.when(F.col("original_modified").isNotNull(), 1).otherwise(0)).alias("versions"),
+        "original_modified",
+        newest.alias("newest_modified"),
+        (F.col("original_modified").isNull() | (F.col("_newest_reissue") > F.col("original_modified"))).alias("replaced"),
+        "stale_versions",
+    )
+
+
 # Reference SQL (DuckDB dialect), over views ``event_lines`` and ``file_reissues``.
 NEWEST_VERSIONS_SQL = """
 WITH every_row AS (
@@ -50,3 +73,16 @@ FROM every_row e JOIN newest n ON e.source_file = n.source_file AND e.file_modif
 REISSUED_GAME_EVENTS_SQL = (
     f"WITH event_lines AS ({NEWEST_VERSIONS_SQL}), staged AS ({STAGED_RECORDS_SQL}) {GAME_EVENTS_SELECT}"
 )
+
+REISSUED_FILES_SQL = """
+WITH original AS (SELECT source_file, max(file_modified) AS original_modified FROM event_lines GROUP BY source_file),
+versions AS (SELECT DISTINCT source_file, file_modified FROM file_reissues)
+SELECT v.source_file,
+       count(*) + CASE WHEN any_value(o.original_modified) IS NOT NULL THEN 1 ELSE 0 END AS versions,
+       any_value(o.original_modified) AS original_modified,
+       greatest(max(v.file_modified), any_value(o.original_modified)) AS newest_modified,
+       any_value(o.original_modified) IS NULL OR max(v.file_modified) > any_value(o.original_modified) AS replaced,
+       count(*) FILTER (WHERE v.file_modified <= o.original_modified) AS stale_versions
+FROM versions v LEFT JOIN original o ON o.source_file = v.source_file
+GROUP BY v.source_file
+"""

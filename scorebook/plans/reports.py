@@ -99,6 +99,28 @@ def top_batters_by_plate_appearances(game_events: DataFrame, game_info: DataFram
     return ranked.where(F.col("rank") <= top).select("season", "rank", "player_id", "appearances")
 
 
+def pitch_data_coverage_by_season(game_events: DataFrame, game_info: DataFrame) -> DataFrame:
+    """Per season: plays, and the share with a known ball-strike count (not NULL or '??')
+    and with recorded pitches; older seasons often lack both."""
+    per_game = game_events.where(F.col("game_id").isNotNull()).groupBy("game_id").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_if(F.col("count").isNotNull() & (F.col("count") != "??")).alias("known"),
+        F.count("pitches").alias("pitched"),
+    )
+    joined = per_game.join(_game_seasons(game_info), "game_id")
+    grouped = joined.groupBy("season").agg(
+        F.sum("plays").cast("long").alias("plays"),
+        F.sum("known").cast("long").alias("_known"),
+        F.sum("pitched").cast("long").alias("_pitched"),
+    )
+    return grouped.select(
+        "season",
+        "plays",
+        (F.col("_known") / F.col("plays")).alias("known_count_share"),
+        (F.col("_pitched") / F.col("plays")).alias("pitches_share"),
+    )
+
+
 # ---------------------------------------------------------------- games
 
 
@@ -773,3 +795,13 @@ LEFT JOIN game_rosters r9 ON r9.record_id = m.s9
 SELECT *, coalesce(list_contains(lineup, player_id), false) AS in_lineup FROM lined
 """
 )
+
+PITCH_DATA_COVERAGE_BY_SEASON_SQL = with_tables(
+    """
+SELECT CAST(year(i.date) AS INTEGER) AS season, count(*) AS plays,
+       count(*) FILTER (WHERE e."count" IS NOT NULL AND e."count" <> '??') / count(*) AS known_count_share,
+       count(e.pitches) / count(*) AS pitches_share
+FROM game_events e JOIN game_info i ON e.game_id = i.game_id
+GROUP BY ALL
+"""
+)
