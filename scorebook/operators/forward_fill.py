@@ -109,7 +109,11 @@ def forward_fill_many(
     # 1. latest header per block. The summary has one row per block, so it is checkpointed
     #    (reliably, in the session's checkpoint directory): the carry and anything derived
     #    from it then read it once instead of re-running the scan for each use.
-    blocks = base.groupBy(*keys).agg(*[F.max(h).alias(f"_ff_last{i}") for i, h in enumerate(hdr_cols)], *block_aggs)
+    # (``max`` over a struct would need a sort-based aggregate with a full map-side sort; a
+    # block holds at most ``block_size`` headers, so collecting them is bounded and hashes.)
+    blocks = base.groupBy(*keys).agg(
+        *[F.array_max(F.collect_list(h)).alias(f"_ff_last{i}") for i, h in enumerate(hdr_cols)], *block_aggs
+    )
     if checkpoint_blocks:
         blocks = blocks.checkpoint(eager=True)
     # 2. carry from all earlier blocks of the same sequence
