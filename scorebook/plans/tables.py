@@ -189,7 +189,7 @@ TABLE_BUILDERS = {
 # ``*_SELECT`` reads a relation named ``staged``; ``with_tables`` makes all of them available
 # by table name to a reference query.
 
-# Game facts documented for info records; the reference game_info query pivots on these.
+# Game facts documented for info records; the game_info check query (SQL) pivots on these.
 STANDARD_INFO_KEYS = (
     "visteam", "hometeam", "site", "date", "number", "starttime", "daynight", "usedh",
     "umphome", "ump1b", "ump2b", "ump3b", "howscored", "pitches", "oscorer", "temp",

@@ -166,3 +166,13 @@ def test_event_files_from_directories(spark, scratch_dir):
     arch = read_archives(spark, zdir)
     assert [r.archive_name for r in arch.collect()] == ["bundle.zip"]
     assert archives.land_archive_lines(arch).count() == 6
+
+
+def test_publish_views_job_registers_twice_and_reads_back(spark, data_root):
+    counts = {r.table_name: r.row_count for r in jobs.table_row_counts(spark, f"{data_root}/sf0.001").collect()}
+    views = {r.view_name: r for r in jobs.publish_views(spark, f"{data_root}/sf0.001").collect()}
+    assert set(views) == set(counts) - {"events_initial"}
+    for name, row in views.items():
+        assert row.row_count == counts[name]
+        assert row.column_names == spark.table(name).columns
+    assert views["game_events"].column_names[:3] == ["record_id", "game_id", "inning"]
