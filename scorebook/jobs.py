@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook import settings
+from scorebook import fs, settings
 from scorebook.operators.forward_fill import forward_fill
 from scorebook.operators.frames import cast_columns, preview, rename_columns, split_column
 from scorebook.operators.pivot import pivot_first
@@ -41,10 +41,11 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged records computed once and cut from their lineage (reliable checkpoint in the
-    session's checkpoint directory), for jobs that read the staging several times."""
-    settings.checkpoint_root(spark)
-    return _staged(spark, data_dir).checkpoint(eager=True)
+    """Staged records computed once, for jobs that read the staging several times: written as
+    a tag-partitioned Parquet table in a fresh folder under the session's checkpoint directory
+    (compressed, columnar, and each builder reads only its tags), which also cuts lineage."""
+    location = fs.new_run_dir(f"{settings.checkpoint_root(spark)}/scorebook-staging", build_plan.STAGING_TABLE)
+    return build_plan.write_staging(spark, _staged(spark, data_dir), location)
 
 
 class _Tables:
