@@ -33,9 +33,9 @@ STAGED_SCHEMA = (
 )
 
 
-# A line whose first CSV field is exactly "id" (bare, or quoted without a doubled quote).
-# Matching the raw text avoids tokenizing every line just to find the game headers.
-_HEADER_LINE = r'^(?:id(?:,|\z)|"id"(?!"))'
+# Only lines starting like this can have "id" as their first field; the rest are never parsed
+# before the shuffle.
+_HEADER_CANDIDATE = r'^"?id'
 
 
 def kept_lines(lines: DataFrame) -> DataFrame:
@@ -82,13 +82,14 @@ def tag_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataF
     line travels as text and is parsed after it, so parsing is spread over all shuffle
     partitions however the input files are split."""
     texts = kept_lines(lines)
-    is_header = F.col("_text").rlike(_HEADER_LINE)
+    head = csv_record(F.col("_text"), ["tag", "game"])
+    is_header = F.when(F.col("_text").rlike(_HEADER_CANDIDATE), head["tag"] == F.lit("id")).otherwise(F.lit(False))
     filled = forward_fill(
         texts,
         partition_cols=["source_file"],
         order_col="line_no",
         is_header=is_header,
-        value=F.when(is_header, F.nullif(csv_record(F.col("_text"), ["tag", "game"])["game"], F.lit(""))),
+        value=F.when(is_header, F.nullif(head["game"], F.lit(""))),
         out_col="game_id",
         found_col="has_id_above",
         block_size=block_size,
