@@ -43,7 +43,10 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def _staged_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged records computed once, for jobs that read the staging several times: written as
     a tag-partitioned Parquet table in a fresh folder under the session's checkpoint directory
-    (compressed, columnar, and each builder reads only its tags), which also cuts lineage."""
+    (compressed, columnar, and each builder reads only its tags), which also cuts lineage.
+    Without a checkpoint directory the staging is recomputed by each reader instead."""
+    if not settings.has_checkpoint_dir(spark):
+        return _staged(spark, data_dir)
     location = fs.new_run_dir(f"{settings.checkpoint_root(spark)}/scorebook-staging", build_plan.STAGING_TABLE)
     return build_plan.write_staging(spark, _staged(spark, data_dir), location)
 

@@ -30,6 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebook import settings
 from scorebook.operators.offsets import exclusive_prefix_sum
 
 # Rows per block: the window operator keeps a group of up to 4096 rows in its in-memory buffer.
@@ -114,8 +115,8 @@ def forward_fill_many(
     blocks = base.groupBy(*keys).agg(
         *[F.array_max(F.collect_list(h)).alias(f"_ff_last{i}") for i, h in enumerate(hdr_cols)], *block_aggs
     )
-    if checkpoint_blocks:
-        blocks = blocks.checkpoint(eager=True)
+    if checkpoint_blocks and settings.has_checkpoint_dir(df.sparkSession):
+        blocks = settings.checkpoint(blocks)
     # 2. carry from all earlier blocks of the same sequence
     carried = _carry_from_earlier_blocks(blocks, pcols, len(fills), block_size, levels, null_safe_keys)
     carry = blocks.drop(*[f"_ff_last{i}" for i in range(len(fills))])

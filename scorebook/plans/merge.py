@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, ShortType, StringType, StructField, StructType
 
-from scorebook import fs
+from scorebook import fs, settings
 from scorebook.plans.reissue import changed_files, newest_versions
 from scorebook.plans.staging import tag_records
 from scorebook.plans.tables import game_events
@@ -70,7 +70,7 @@ class PublishedPlays:
 
     def apply_reissues(self, lines: DataFrame, reissues: DataFrame) -> None:
         """Replace the rows of files whose newest version is a re-issue; others stay as they are."""
-        changed = changed_files(lines, reissues).checkpoint(eager=True)
+        changed = settings.checkpoint(changed_files(lines, reissues))
         if changed.isEmpty():
             return
         every = lines.unionByName(reissues).join(changed, "source_file", "left_semi")

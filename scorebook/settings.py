@@ -38,3 +38,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a checkpoint directory (optional lineage cuts are skipped,
+    and recomputed instead, when it does not)."""
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def checkpoint(df):
+    """Reliable checkpoint in the session's checkpoint directory (set from
+    ``spark.checkpoint.dir`` if the context has not picked it up yet)."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)

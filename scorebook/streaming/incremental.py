@@ -33,6 +33,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from scorebook import settings
 from scorebook.functions.casts import lenient_cast
 from scorebook.operators.offsets import exclusive_prefix_sum
 from scorebook.operators.pivot import MAX_PIVOT_KEYS, check_case_clashes
@@ -96,12 +97,12 @@ class IncrementalStaging:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.landed.append(batch, batch_id)
-        touched = batch.select("source_file").where(F.col("source_file").isNotNull()).distinct().checkpoint(eager=True)
+        touched = settings.checkpoint(batch.select("source_file").where(F.col("source_file").isNotNull()).distinct())
         if touched.isEmpty():
             return
         bucket_ids = [r[0] for r in touched.select(F.pmod(F.xxhash64("source_file"), F.lit(self.buckets))).distinct().collect()]
         lines = self.landed.read(bucket_ids).join(touched, "source_file", "left_semi")
-        restaged = tag_records(lines).select(*RECORD_SCHEMA.fieldNames()).checkpoint(eager=True)
+        restaged = settings.checkpoint(tag_records(lines).select(*RECORD_SCHEMA.fieldNames()))
         self.records.replace_keys(touched, restaged)
         if self.plays is not None:
             counts = (
@@ -118,7 +119,7 @@ class IncrementalStaging:
             (F.col("event_type") == "info") & F.col("game_id").isNotNull() & F.col("col2").isNotNull()
         ).select("source_file", "line_no", "game_id", F.col("col2").alias("info_key"), F.col("col3").alias("info_value"))
         old_games = self.info.read().join(touched, "source_file", "left_semi").select("game_id")
-        affected = old_games.unionByName(new_info.select("game_id")).distinct().checkpoint(eager=True)
+        affected = settings.checkpoint(old_games.unionByName(new_info.select("game_id")).distinct())
         self.info.replace_keys(touched, new_info)
         info = self.info.read().join(affected, "game_id", "left_semi")
         first = (
@@ -166,7 +167,7 @@ class NewestVersions:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.landed.append(batch, batch_id)
-        touched = batch.select("source_file").where(F.col("source_file").isNotNull()).distinct().checkpoint(eager=True)
+        touched = settings.checkpoint(batch.select("source_file").where(F.col("source_file").isNotNull()).distinct())
         if touched.isEmpty():
             return
         bucket_ids = [r[0] for r in touched.select(F.pmod(F.xxhash64("source_file"), F.lit(self.buckets))).distinct().collect()]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorebook import fs
+from scorebook import fs, settings
 
 DEFAULT_BUCKETS = 64
 
@@ -86,7 +86,7 @@ class BucketedTable:
         content = parts[0]
         for p in parts[1:]:
             content = content.unionByName(p)
-        content = content.checkpoint(eager=True)
+        content = settings.checkpoint(content)
         (
             content.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
