@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from scorebook.llm import byte_words
 
 END_OF_DOCUMENT = 0
-SLICE_BYTES = 4 << 20
-
 
 def power_of_two_sequences(documents: DataFrame, tokenizer_file: str, longest: int = 1024) -> DataFrame:
     """One row for each piece: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
@@ -36,7 +34,7 @@ def power_of_two_sequences(documents: DataFrame, tokenizer_file: str, longest: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, sequence = SegmentEncoder(tokenizer_file), TaskContext.get().partitionId() << 40
         for batch in batches:
-            for part, texts in byte_words.slices(batch, "text", SLICE_BYTES):
+            for part, texts in byte_words.slices(batch, "text"):
                 ids, bounds = encoder.encode(texts)
                 document, start, length = pieces(np.diff(bounds), longest)
                 first = bounds[document] + start
@@ -92,7 +90,8 @@ class SegmentEncoder:
     PUNCTUATION = np.array([chr(b) in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~" for b in range(256)])
     LETTER = np.array([0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A for b in range(256)])
 
-    REMEMBERED_IDS = 20_000_000
+    #: Segments remembered by a task, and ids; beyond them it starts afresh.
+    REMEMBERED, REMEMBERED_IDS = 1_500_000, 20_000_000
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
@@ -135,7 +134,7 @@ class SegmentEncoder:
         return np.flatnonzero(begins[:-1])
 
     def _slots(self, keys: list[int], data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        if self._bounds[len(self._known)] > self.REMEMBERED_IDS:
+        if len(self._known) > self.REMEMBERED or self._bounds[len(self._known)] > self.REMEMBERED_IDS:
             self._forget()
         missing = [i for i, key in enumerate(keys) if key not in self._known]
         texts = [data[start[i] : end[i]].tobytes().decode() for i in missing]
