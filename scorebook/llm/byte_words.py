@@ -46,13 +46,20 @@ class Words(NamedTuple):
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Split a batch into runs of rows with about ``max_bytes`` of text (one row at least), so
     that temporary arrays stay small. A null text is empty."""
-    texts = as_bytes(batch.column(column))
-    row, rows = 0, batch.num_rows
+    row = 0
+    for texts in runs_of_texts(as_bytes(batch.column(column)), max_bytes):
+        count = len(texts.bounds) - 1
+        yield batch.slice(row, count), texts
+        row += count
+
+
+def runs_of_texts(texts: Texts, max_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
+    row, rows = 0, len(texts.bounds) - 1
     while row < rows:
         last = int(np.searchsorted(texts.bounds, texts.bounds[row] + max_bytes, side="right")) - 1
         last = min(rows, max(last, row + 1))
         bounds = texts.bounds[row : last + 1]
-        yield batch.slice(row, last - row), Texts(texts.data[bounds[0] : bounds[-1]], bounds - bounds[0])
+        yield Texts(texts.data[bounds[0] : bounds[-1]], bounds - bounds[0])
         row = last
 
 

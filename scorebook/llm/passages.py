@@ -39,7 +39,9 @@ from scorebook.settings import checkpoint
 
 GRAM = 100
 #: Text in a block of documents, and runs for each bucket.
-BLOCK_BYTES, BUCKET_RUNS = 4 << 20, 500_000
+BLOCK_BYTES, BUCKET_RUNS = 4 << 20, 250_000
+#: Text searched at a time; temporary arrays take about 100 times as much.
+SEARCHED_BYTES = 1 << 19
 #: Suffixes that a block gives to the sample from which splitters are taken.
 SAMPLED = 64
 UNIQUE, REPEATED, REPEATED_FIRST = 0, 1, 2
@@ -201,9 +203,10 @@ def _run_keys(length: int, buckets: int) -> Callable[..., Keys]:
     """Anchors, marked by the run's content, and contents of runs."""
 
     def keys(block: int, texts: byte_words.Texts, found: Found) -> Keys:
-        runs, _ = _runs(texts, length)
-        both = np.concatenate([runs.anchor, runs.content])
-        return _merged(_spread(both, buckets), both, np.concatenate([runs.content, _occurrences(runs.content, block)]))
+        parts = [_runs(part, length)[0] for part in byte_words.runs_of_texts(texts, SEARCHED_BYTES)]
+        anchor, content = (np.concatenate(x) for x in zip(*((runs.anchor, runs.content) for runs in parts)))
+        both = np.concatenate([anchor, content])
+        return _merged(_spread(both, buckets), both, np.concatenate([content, _occurrences(content, block)]))
 
     return keys
 
@@ -212,8 +215,11 @@ def _window_keys(length: int, splitters: np.ndarray) -> Callable[..., Keys]:
     """The suffixes at the edges of repeated passages, by their first ``length`` bytes."""
 
     def keys(block: int, texts: byte_words.Texts, found: Found) -> Keys:
-        _, starts, suffixes = _edge_windows(texts, length, found)
-        lead = leading_bytes(texts.data, starts)
+        parts = []
+        for part in byte_words.runs_of_texts(texts, SEARCHED_BYTES):
+            _, starts, suffixes = _edge_windows(part, length, found)
+            parts.append((leading_bytes(part.data, starts), suffixes))
+        lead, suffixes = (np.concatenate(x) for x in zip(*parts))
         low, high = np.searchsorted(splitters, lead, "left"), np.searchsorted(splitters, lead, "right")
         within = (suffixes % (high - low + 1).astype(np.uint64)).astype(np.int64)
         return _merged(low + within, suffixes, _occurrences(suffixes, block))
@@ -222,7 +228,7 @@ def _window_keys(length: int, splitters: np.ndarray) -> Callable[..., Keys]:
 
 
 def _edge_windows(texts: byte_words.Texts, length: int, found: Found) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of a block: how many repeated runs begin at each byte, less those that ended before it; starts
+    """Of some texts: how many repeated runs begin at each byte, less those that ended before it; starts
     and fingerprints of the windows that must be looked up one by one."""
     runs, rolling = _runs(texts, length)
     content = found.state(runs.content)
@@ -230,7 +236,7 @@ def _edge_windows(texts: byte_words.Texts, length: int, found: Found) -> tuple[n
     cover = np.zeros(len(texts.data) + 1, dtype=np.int32)
     np.add.at(cover, runs.first[repeated], 1)
     np.add.at(cover, runs.last[repeated] + length, -1)
-    # one of all equal runs stands for them: the first in the first block
+    # of equal runs, those in the first block stand for all, and there the first is enough
     stands = content == REPEATED_FIRST
     stands[np.flatnonzero(stands)] = _is_first(runs.content[stands])
     look = (found.state(runs.anchor) != UNIQUE) & (~repeated | stands)
@@ -322,13 +328,14 @@ def _compared(keys: DataFrame) -> DataFrame:
 def _cleaned(blocks: DataFrame, documents: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows, found in _each(batches):
-            texts = byte_words.as_bytes(rows.column("text"))
-            cover, starts, suffixes = _edge_windows(texts, length, found)
-            starts = starts[found.state(suffixes) != UNIQUE]
-            np.add.at(cover, starts, 1)
-            np.add.at(cover, starts + length, -1)
-            removed = np.cumsum(cover[:-1]) > 0
-            cleaned = [_cut(texts.data[a:b], removed[a:b]) for a, b in zip(texts.bounds, texts.bounds[1:])]
+            cleaned = []
+            for texts in byte_words.runs_of_texts(byte_words.as_bytes(rows.column("text")), SEARCHED_BYTES):
+                cover, starts, suffixes = _edge_windows(texts, length, found)
+                starts = starts[found.state(suffixes) != UNIQUE]
+                np.add.at(cover, starts, 1)
+                np.add.at(cover, starts + length, -1)
+                removed = np.cumsum(cover[:-1]) > 0
+                cleaned += [_cut(texts.data[a:b], removed[a:b]) for a, b in zip(texts.bounds, texts.bounds[1:])]
             kept, *added = zip(*cleaned)
             kept = pa.array(kept, pa.binary()).cast(pa.string())
             columns = {name: rows.column(name) for name in rows.schema.names}
