@@ -7,6 +7,7 @@ there is no padding and no attention across documents; a training batch draws se
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -94,6 +95,7 @@ class SegmentEncoder:
     REMEMBERED, REMEMBERED_IDS = 1_500_000, 20_000_000
 
     def __init__(self, tokenizer_file: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core has a task of its own
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)

@@ -97,7 +97,8 @@ def _runs(texts: byte_words.Texts, length: int) -> tuple[Runs, byte_words.Rollin
     new[starts] = True
     first = np.flatnonzero(new)
     ends = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True))
-    return Runs(first, ends, smallest[first], rolling(first, ends + length)), rolling
+    # anchors are minima, so only mixed ones spread evenly over buckets
+    return Runs(first, ends, byte_words.mix(smallest[first]), rolling(first, ends + length)), rolling
 
 
 def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
