@@ -54,8 +54,9 @@ def lenient_date(c: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
 
 
 def lenient_timestamp(c: Column, formats: tuple[str, ...] = TIMESTAMP_FORMATS) -> Column:
-    """Timestamp (session time zone) from a standard timestamp or one of ``formats``."""
-    return F.coalesce(c.try_cast("timestamp"), *[F.try_to_timestamp(c, F.lit(f)) for f in formats])
+    """Timestamp (session time zone) from a standard timestamp or one of ``formats``. A time without a
+    date gives NULL."""
+    return F.coalesce(F.when(c.rlike(r"^\s*[+-]?\d{4,}-"), c.try_cast("timestamp")), *[F.try_to_timestamp(c, F.lit(f)) for f in formats])
 
 
 def lenient_cast(c: Column, type_name: str) -> Column:

@@ -45,6 +45,9 @@ CSV_OPTIONS = {
 def csv_record(line: Column, names: list[str]) -> Column:
     """Struct of the first ``len(names)`` CSV fields of ``line`` as strings (later fields are
     dropped, missing ones are NULL; empty strings are left to the caller)."""
+    # Spark's parser stops at 20,480 fields; a line that may have so many is cut to the wanted ones.
+    wanted = F.regexp_extract(F.concat(F.lit(","), line), f"^((?:{CSV_FIELD_REGEX}){{1,{len(names)}}})", 1)
+    line = F.when(F.length(line) < 20_000, line).otherwise(F.substr(wanted, F.lit(2)))
     schema = ", ".join(f"`{n}` STRING" for n in names)
     return F.from_csv(line, schema, CSV_OPTIONS)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scorebook import fs, settings
 from scorebook.operators.forward_fill import forward_fill
 from scorebook.operators.frames import cast_columns, preview, rename_columns, split_column
-from scorebook.operators.pivot import pivot_first
+from scorebook.operators.pivot import observed_keys, pivot_first
 from scorebook.plans import build as build_plan
 from scorebook.plans import quality, reissue, reports, tables
 from scorebook.plans.merge import PublishedPlays
@@ -36,42 +36,58 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.event_lines(spark, data_dir)
 
 
-def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_plan(_lines(spark, data_dir), lenient=True)
+def _staged(spark: SparkSession, data_dir: str, tags: tuple[str, ...] | None = None) -> DataFrame:
+    return stage_plan(_lines(spark, data_dir), lenient=True, tags=tags)
 
 
-def _staged_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged records computed once, for jobs that read the staging several times: written as
-    a tag-partitioned Parquet table in a fresh folder under the session's checkpoint directory
-    (compressed, columnar, and each builder reads only its tags), which also cuts lineage.
-    Without a checkpoint directory the staging is recomputed by each reader instead."""
-    if not settings.has_checkpoint_dir(spark):
-        return _staged(spark, data_dir)
-    location = fs.new_run_dir(f"{settings.checkpoint_root(spark)}/scorebook-staging", build_plan.STAGING_TABLE)
-    return build_plan.write_staging(spark, _staged(spark, data_dir), location)
+#: Record types that each table is made of; the others may come from any record.
+TABLE_TAGS = {
+    "game_events": ("play",),
+    "game_info": ("info",),
+    "game_data": ("data",),
+    "game_rosters": ("start", "sub"),
+    "comments": ("com",),
+    "adjustments": ("badj", "padj", "ladj", "radj", "presadj"),
+}
+#: Game facts that reports read; one that no game has is NULL.
+REPORTED_INFO = (
+    "visteam", "hometeam", "site", "starttime", "daynight", "umphome", "ump1b", "ump2b", "ump3b", "wp", "lp", "save",
+)
+
+
+def _tags(names: tuple[str, ...]) -> tuple[str, ...] | None:
+    if not all(name in TABLE_TAGS for name in names):
+        return None
+    return tuple(tag for name in names for tag in TABLE_TAGS[name])
 
 
 class _Tables:
-    """The seven tables over one staging, built lazily on first use."""
+    """Some of the seven tables, over one staging of the records they are made of."""
 
-    def __init__(self, staged: DataFrame):
-        self.staged = staged
-        self._cache: dict[str, DataFrame] = {}
+    def __init__(self, spark: SparkSession, data_dir: str, names: tuple[str, ...]):
+        self._staged = settings.checkpoint(_staged(spark, data_dir, _tags(names)))
+        self._names = names
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in tables.TABLE_BUILDERS:
+        if name.startswith("_") or name not in self._names:
             raise AttributeError(name)
-        if name not in self._cache:
-            self._cache[name] = tables.TABLE_BUILDERS[name](self.staged)
-        return self._cache[name]
+        if name == "game_info":
+            found = observed_keys(tables.info_records(self._staged), "info_key")
+            return tables.game_info(self._staged, {*found, *REPORTED_INFO})
+        return tables.TABLE_BUILDERS[name](self._staged)
+
+
+def _tables(spark: SparkSession, data_dir: str, *names: str) -> _Tables:
+    return _Tables(spark, data_dir, names)
 
 
-def _tables(spark: SparkSession, data_dir: str, once: bool = True) -> _Tables:
-    return _Tables(_staged_once(spark, data_dir) if once else _staged(spark, data_dir))
+def _run_root(spark: SparkSession) -> str:
+    """A new folder for what one run writes, so that runs never touch each other's tables."""
+    return fs.new_run_dir(settings.output_root(spark), "run")
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    location = f"{settings.output_root(spark)}/{name}"
+    location = f"{_run_root(spark)}/{name}"
     write_parquet(df, location)
     register_view(spark, name, location)
     return spark.read.parquet(location)
@@ -82,12 +98,14 @@ def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every landed line once and publish the staging table ``events_initial``."""
-    location = f"{settings.output_root(spark)}/{build_plan.STAGING_TABLE}"
+    location = f"{_run_root(spark)}/{build_plan.STAGING_TABLE}"
     return build_plan.write_staging(spark, _staged(spark, data_dir), location)
 
 
 def _build_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    staged = _staged_once(spark, data_dir) if name == "game_info" else _staged(spark, data_dir)
+    staged = _staged(spark, data_dir, _tags((name,)))
+    if name == "game_info":  # its keys are looked up first
+        staged = settings.checkpoint(staged)
     return _publish(spark, tables.TABLE_BUILDERS[name](staged), name)
 
 
@@ -121,12 +139,12 @@ def build_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage once, write and register all seven tables, report their row counts."""
-    return build_plan.full_build(spark, _lines(spark, data_dir), settings.output_root(spark), lenient=True)
+    return build_plan.full_build(spark, _lines(spark, data_dir), _run_root(spark), lenient=True)
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, register every table twice (the second replaces the first), read back by name."""
-    root = settings.output_root(spark)
+    root = _run_root(spark)
     locations = build_plan.build_tables(spark, _lines(spark, data_dir), root, lenient=True)
     for name, location in locations.items():
         register_view(spark, name, location)
@@ -147,7 +165,7 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.table_row_counts(_staged_once(spark, data_dir))
+    return quality.table_row_counts(settings.checkpoint(_staged(spark, data_dir)))
 
 
 def game_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +175,7 @@ def game_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """First staged records in file and line order; also written as CSV for a quick look."""
     first = preview(_staged(spark, data_dir), ["source_file", "line_no"], PREVIEW_ROWS)
-    location = f"{settings.output_root(spark)}/preview_records_csv"
+    location = f"{_run_root(spark)}/preview_records_csv"
     first.write.mode("overwrite").option("header", True).csv(location)
     return first.select(*STAGED_COLUMNS)
 
@@ -216,7 +234,7 @@ def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole refresh from downloaded archives into ``<output root>/from_archives``."""
-    root = f"{settings.output_root(spark)}/from_archives"
+    root = f"{_run_root(spark)}/from_archives"
     return build_plan.full_build(spark, land_archive_lines(spark, data_dir), root, lenient=True)
 
 
@@ -292,7 +310,7 @@ def reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_relational(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the seven tables and copy them into a relational database over JDBC."""
-    root = settings.output_root(spark)
+    root = _run_root(spark)
     locations = build_plan.build_tables(spark, _lines(spark, data_dir), root, lenient=True)
     url = jdbc.database_url(spark)
     for name, location in locations.items():
@@ -354,25 +372,25 @@ def plays_by_inning_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plays_with_game_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, "game_events", "game_info")
     return reports.plays_with_game_info(t.game_events, t.game_info)
 
 
 def plays_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, "game_events", "game_info")
     return reports.plays_per_season(t.game_events, t.game_info)
 
 
 def games_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.games_per_day(_tables(spark, data_dir).game_info)
+    return reports.games_per_day(_tables(spark, data_dir, "game_info").game_info)
 
 
 def attendance_by_team_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.attendance_by_team_season(_tables(spark, data_dir).game_info)
+    return reports.attendance_by_team_season(_tables(spark, data_dir, "game_info").game_info)
 
 
 def attendance_rank_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.attendance_rank_by_season(reports.attendance_by_team_season(_tables(spark, data_dir).game_info))
+    return reports.attendance_rank_by_season(reports.attendance_by_team_season(_tables(spark, data_dir, "game_info").game_info))
 
 
 def player_game_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,54 +410,54 @@ def count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def games_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.games_by_site(_tables(spark, data_dir).game_info)
+    return reports.games_by_site(_tables(spark, data_dir, "game_info").game_info)
 
 
 def night_day_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.night_day_split(_tables(spark, data_dir).game_info)
+    return reports.night_day_split(_tables(spark, data_dir, "game_info").game_info)
 
 
 def player_teams_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, "game_info", "game_rosters")
     return reports.player_teams_per_season(t.game_rosters, t.game_info)
 
 
 def first_last_game_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, "game_info", "game_rosters")
     return reports.first_last_game_per_player(t.game_rosters, t.game_info)
 
 
 def lineup_at_each_play(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, "game_events", "game_rosters")
     return reports.lineup_at_each_play(t.game_events, t.game_rosters)
 
 
 def pitcher_at_each_play(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, "game_events", "game_rosters")
     return reports.pitcher_at_each_play(t.game_events, t.game_rosters)
 
 
 def game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, "game_events", "game_info", "game_rosters", "umpire_change_events", "comments")
     return reports.game_summary(t.game_info, t.game_events, t.game_rosters, t.comments, t.umpire_change_events)
 
 
 def game_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, "game_events", "game_rosters", "umpire_change_events", "comments", "adjustments")
     return reports.game_timeline(t.game_events, t.game_rosters, t.comments, t.umpire_change_events, t.adjustments)
 
 
 def game_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.game_duration_quantiles(_tables(spark, data_dir).game_info)
+    return reports.game_duration_quantiles(_tables(spark, data_dir, "game_info").game_info)
 
 
 def distinct_players_per_season_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, "game_info", "game_rosters")
     return reports.distinct_players_per_season_approx(t.game_rosters, t.game_info)
 
 
 def umpire_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, "game_info", "umpire_change_events")
     return reports.umpire_assignments(t.game_info, t.umpire_change_events)
 
 
@@ -448,12 +466,12 @@ def umpire_changes_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def earned_runs_by_pitcher_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, "game_info", "game_data")
     return reports.earned_runs_by_pitcher_season(t.game_data, t.game_info)
 
 
 def top_batters_by_plate_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, "game_events", "game_info")
     return reports.top_batters_by_plate_appearances(t.game_events, t.game_info)
 
 
@@ -474,15 +492,15 @@ def adjustment_map_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def info_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.info_null_profile(_tables(spark, data_dir).game_info)
+    return reports.info_null_profile(tables.game_info(settings.checkpoint(_staged(spark, data_dir, ("info",)))))
 
 
 def doubleheaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.doubleheaders(_tables(spark, data_dir).game_info)
+    return reports.doubleheaders(_tables(spark, data_dir, "game_info").game_info)
 
 
 def pitch_data_coverage_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, "game_events", "game_info")
     return reports.pitch_data_coverage_by_season(t.game_events, t.game_info)
 
 

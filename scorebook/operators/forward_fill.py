@@ -24,6 +24,7 @@ header test is cheaper than their full row preparation should express ``is_heade
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -82,6 +83,7 @@ def forward_fill_many(
     checkpoint_blocks: bool = True,
     levels: int = DEFAULT_LEVELS,
     distinct_positions: bool = False,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Apply several fills over the same sequences in one pass.
 
@@ -95,6 +97,8 @@ def forward_fill_many(
     the block window's partitioning. ``levels`` is the depth of the block hierarchy (1: a
     plain window over the block summary). ``distinct_positions`` promises that rows sharing a
     position in a sequence are exact copies, which allows a cheaper window frame.
+
+    ``keep`` drops other rows (but for headers) before they are shuffled; blocks still count them.
     """
     pcols = list(partition_cols)
     keys = [*pcols, "_ff_block"]
@@ -129,7 +133,9 @@ def forward_fill_many(
     if carry_transform is not None:
         carry = carry_transform(carry)
 
-    # 3. join the carry back and finish inside the block
+    # 3. join the carry back and finish inside the block; headers stay for the rows after them
+    if keep is not None:
+        base = base.where(functools.reduce(Column.__or__, [F.col(h).isNotNull() for h in hdr_cols], keep))
     if null_safe_keys:
         joined = base.join(carry, on=_null_safe_condition(base, carry, keys), how="left")
         joined = joined.select(base["*"], *[carry[c] for c in carry.columns if c not in keys])
@@ -217,6 +223,7 @@ def forward_fill(
     checkpoint_blocks: bool = True,
     levels: int = DEFAULT_LEVELS,
     distinct_positions: bool = False,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add ``out_col``: ``value`` of the latest header at or before each row of its sequence
     (see ``forward_fill_many`` for the options). The result keeps ``_ff_block``, and any
@@ -234,6 +241,7 @@ def forward_fill(
         checkpoint_blocks=checkpoint_blocks,
         levels=levels,
         distinct_positions=distinct_positions,
+        keep=keep,
     )
 
 

@@ -23,10 +23,10 @@ def rename_columns(df: DataFrame, name_map: Mapping[str, str]) -> DataFrame:
 def cast_columns(df: DataFrame, types: Mapping[str | DataType, Sequence[str]]) -> DataFrame:
     """Cast columns in place, given ``{type: [columns]}``; values that do not convert become
     NULL instead of failing. A column listed under two types takes the last one."""
-    if types and isinstance(next(iter(types.values())), str):
-        raise TypeError("types expects {type: [column, ...]}, not {type: column}")
     target: dict[str, str] = {}
     for t, cols in types.items():
+        if isinstance(cols, str):  # would be read letter by letter
+            raise TypeError(f"columns of type {t} must be in a list: [{cols!r}]")
         name = t.simpleString() if isinstance(t, DataType) else str(t)
         for c in cols:
             target[c] = name

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebook.settings import checkpoint
+
 
 def exclusive_prefix_sum(
     df: DataFrame,
@@ -25,7 +27,8 @@ def exclusive_prefix_sum(
     ``order_cols`` order (rows must be unique in ``order_cols``)."""
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_ps_range", F.spark_partition_id())
+    # Written once: range boundaries come from a sample, and two uses of the plan may sample apart.
+    ranged = checkpoint(df.repartitionByRange(n, *order_cols).withColumn("_ps_range", F.spark_partition_id()))
     before = Window.partitionBy("_ps_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_ps_local", F.coalesce(F.sum(size_col).over(before), F.lit(0)).cast("long"))
     totals = ranged.groupBy("_ps_range").agg(F.sum(size_col).cast("long").alias("_ps_total"))

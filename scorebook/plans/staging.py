@@ -18,6 +18,9 @@ example when the staging table is written); lenient mode leaves it NULL.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,13 +77,16 @@ def _with_file_offsets(carry: DataFrame) -> DataFrame:
     )
 
 
-def tag_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def tag_records(
+    lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, tags: Collection[str] | None = None
+) -> DataFrame:
     """All staged columns (game_id NULL where there is no game) plus ``field_count`` and
     ``has_id_above`` (whether any ``id`` record is at or above the line in its file).
 
     Only ``id`` lines are tokenized before the shuffle (to carry their game id); every other
     line travels as text and is parsed after it, so parsing is spread over all shuffle
-    partitions however the input files are split."""
+    partitions however the input files are split. With ``tags``, only records of those types come
+    back, and other lines are dropped before the shuffle."""
     texts = kept_lines(lines)
     head = csv_record(F.col("_text"), ["tag", "game"])
     is_header = F.when(F.col("_text").rlike(_HEADER_CANDIDATE), head["tag"] == F.lit("id")).otherwise(F.lit(False))
@@ -97,12 +103,15 @@ def tag_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataF
         carry_transform=_with_file_offsets,
         drop_repeats=True,
         distinct_positions=True,
+        keep=None if tags is None else F.col("_text").rlike(f'^"?({"|".join(map(re.escape, tags))})'),
     )
     record_id = F.col("_file_offset") + (F.col("line_no") - F.col("_file_first"))
     numbered = filled.select(
         "source_file", "line_no", "_text", "game_id", record_id.cast("long").alias("record_id"), "has_id_above"
     )
     parsed = parse_text(numbered)
+    if tags is not None:
+        parsed = parsed.where(F.col("event_type").isin(*tags))
     return parsed.select(
         "source_file",
         "line_no",
@@ -127,9 +136,12 @@ def require_game(tagged: DataFrame) -> DataFrame:
     return tagged.withColumn("game_id", F.when(F.col("game_id").isNull(), missing).otherwise(F.col("game_id")))
 
 
-def stage_records(lines: DataFrame, lenient: bool = False, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """The staging table: ``source_file, line_no, event_type, col2..col7, game_id, record_id``."""
-    tagged = tag_records(lines, block_size=block_size)
+def stage_records(
+    lines: DataFrame, lenient: bool = False, block_size: int = DEFAULT_BLOCK_SIZE, tags: Collection[str] | None = None
+) -> DataFrame:
+    """The staging table: ``source_file, line_no, event_type, col2..col7, game_id, record_id``, of all records
+    or those of the given ``tags``."""
+    tagged = tag_records(lines, block_size=block_size, tags=tags)
     if not lenient:
         tagged = require_game(tagged)
     return tagged.select(*STAGED_COLUMNS)

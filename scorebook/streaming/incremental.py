@@ -192,12 +192,12 @@ def run_until_caught_up(stream: DataFrame, process, checkpoint_location: str) ->
 
 
 def line_stream(spark: SparkSession, data_dir: str, tables_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed line tables under ``data_dir`` (``<table>.parquet`` files matching
+    """Landed line tables under ``data_dir`` (``<table>.parquet`` files or folders matching
     ``tables_glob``) read as a stream."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", tables_glob)
+    reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir}/{tables_glob}")
 
 
 # Reference SQL (DuckDB dialect) for the caught-up play counts, over a view ``event_lines``.
