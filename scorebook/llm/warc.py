@@ -18,6 +18,8 @@ MAGIC = "WARC/1.1\r\n"
 BREAK, BLANK = "\r\n", "\r\n\r\n"
 #: Digests of repeated pages that are sent to all tasks at most; more are joined by a shuffle.
 BROADCAST_DIGESTS = 100_000
+#: Pieces of torn records that are sent to all tasks at most.
+BROADCAST_PIECES = 50_000
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -159,7 +161,9 @@ def _mended(pieces: DataFrame, candidates: DataFrame, torn: DataFrame) -> DataFr
     """Records whose payload holds the magic line, with length and digest of the payload put together again."""
     torn = torn.drop("split", "place", "piece_bytes", "payload_digest")
     parts = candidates.select("file", "split", "place", F.col("offset").alias("part"))
-    inside = torn.join(parts, "file").where("part >= offset AND part < offset + record_bytes")
+    inside = checkpoint(torn.join(parts, "file").where("part >= offset AND part < offset + record_bytes"))
+    if inside.count() <= BROADCAST_PIECES:  # else all pages would be shuffled for the few that are torn
+        inside = F.broadcast(inside)
     texts = inside.join(pieces.select("file", "split", "place", "piece"), ["file", "split", "place"])
     keys = [name for name in torn.columns]
     whole = texts.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("part", "piece"))).alias("parts"))
