@@ -19,8 +19,9 @@ from scorebook.operators.forward_fill import forward_fill
 from scorebook.operators.frames import cast_columns, preview, rename_columns, split_column
 from scorebook.operators.pivot import observed_keys, pivot_first
 from scorebook.plans import build as build_plan
-from scorebook.plans import quality, reissue, reports, tables
+from scorebook.plans import outcomes, quality, reissue, reports, tables
 from scorebook.plans.merge import PublishedPlays
+from scorebook.plans.upsert import PublishedTables
 from scorebook.plans.staging import STAGED_COLUMNS, orphan_records as orphan_plan, stage_records as stage_plan, tag_records
 from scorebook.sinks import jdbc
 from scorebook.sinks.publish import register_view, write_parquet
@@ -142,6 +143,19 @@ def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_plan.full_build(spark, _lines(spark, data_dir), _run_root(spark), lenient=True)
 
 
+def build_registered_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the seven tables and one more of the user's own, ``game_versions``, in one run; returns its rows."""
+    builders = tables.TABLE_BUILDERS | {"game_versions": tables.game_versions}
+    build_plan.build_tables(spark, _lines(spark, data_dir), _run_root(spark), lenient=True, builders=builders)
+    return spark.table("game_versions")
+
+
+def play_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each play was, and where it took the batter and every runner."""
+    plays = tables.game_events(_staged(spark, data_dir, ("play",)), keep=("source_file", "line_no"))
+    return outcomes.play_outcomes(plays)
+
+
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, register every table twice (the second replaces the first), read back by name."""
     root = _run_root(spark)
@@ -246,17 +260,29 @@ def reissue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reissue_game_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published play table with re-issues merged in: the first run publishes the plays of
-    the landed files, and each run replaces only the plays of files re-issued since."""
-    location = f"{settings.output_root(spark)}/reissued_game_events/{_source_key(data_dir)}"
-    published = PublishedPlays(spark, location)
+    """The play table of the landed files with re-issues merged in, which replaces only the plays of
+    re-issued files."""
+    published = PublishedPlays(spark, f"{_run_root(spark)}/reissued_game_events")
     lines, reissues = _lines(spark, data_dir), landed.file_reissues(spark, data_dir)
-    if not published.exists():
-        published.load(lines)
+    published.load(lines)
     published.apply_reissues(lines, reissues)
     return published.read()
 
 
+def reissue_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven tables of the landed files, with the rows of re-issued files replaced; all rows in one list."""
+    published = PublishedTables(spark, f"{_run_root(spark)}/reissued")
+    lines, reissues = _lines(spark, data_dir), landed.file_reissues(spark, data_dir)
+    published.load(lines)
+    published.apply_reissues(lines, reissues)
+    return published.rows()
+
+
+def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that re-issues added, removed or repeated differently, by game."""
+    return reissue.record_changes(_lines(spark, data_dir), landed.file_reissues(spark, data_dir))
+
+
 # ------------------------------------------------------------------ streaming
 
 

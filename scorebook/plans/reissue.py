@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.plans.staging import STAGED_RECORDS_SQL
+from scorebook.plans.staging import STAGED_RECORDS_SQL, tag_records
 from scorebook.plans.tables import GAME_EVENTS_SELECT
+from scorebook.settings import checkpoint
 from scorebook.sources.landed import LINE_COLUMNS
 
 
@@ -37,6 +38,41 @@ def changed_files(lines: DataFrame, reissues: DataFrame) -> DataFrame:
     )
 
 
+def superseded_files(lines: DataFrame, reissues: DataFrame) -> DataFrame:
+    """Files of which ``lines`` does not hold exactly the newest version: re-issued ones, new ones, and
+    those that landed in several versions."""
+    landed = lines.groupBy("source_file").agg(
+        F.min("file_modified").alias("_oldest"), F.max("file_modified").alias("_newest"),
+        F.count_if(F.col("file_modified").isNull()).alias("_undated"),
+    )
+    reissued = reissues.groupBy("source_file").agg(F.max("file_modified").alias("_reissued"))
+    newest = F.greatest("_newest", "_reissued")
+    return (
+        landed.join(reissued, "source_file", "full")
+        .where(~F.col("_oldest").eqNullSafe(newest) | (F.col("_undated") > 0))
+        .select("source_file")
+    )
+
+
+def record_changes(lines: DataFrame, reissues: DataFrame) -> DataFrame:
+    """What re-issues corrected: ``source_file, game_id, line, event_type, copies_before, copies_after`` for
+    each record text that occurs more or less often in a game of a file than before. Only files with
+    a newer version are staged; a record that merely moved is no change."""
+    changed = checkpoint(superseded_files(lines, reissues))
+    before = lines.join(changed, "source_file", "left_semi")
+    after = newest_versions(before, reissues.join(changed, "source_file", "left_semi"))
+    sides = [
+        tag_records(side, with_line=True).select(
+            "source_file", "game_id", "line", "event_type", F.lit(1 - new).alias("old"), F.lit(new).alias("new")
+        )
+        for new, side in enumerate((before, after))
+    ]
+    counted = sides[0].unionByName(sides[1]).groupBy("source_file", "game_id", "line", "event_type").agg(
+        F.sum("old").alias("copies_before"), F.sum("new").alias("copies_after")
+    )
+    return counted.where("copies_before <> copies_after")
+
+
 def reissued_files(lines: DataFrame, reissues: DataFrame) -> DataFrame:
     """One row per re-issued file: versions received (the original landing included), the
     original and newest modification times, whether a re-issue replaces the original, and

@@ -78,10 +78,11 @@ def _with_file_offsets(carry: DataFrame) -> DataFrame:
 
 
 def tag_records(
-    lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, tags: Collection[str] | None = None
+    lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, tags: Collection[str] | None = None, with_line: bool = False
 ) -> DataFrame:
     """All staged columns (game_id NULL where there is no game) plus ``field_count`` and
-    ``has_id_above`` (whether any ``id`` record is at or above the line in its file).
+    ``has_id_above`` (whether any ``id`` record is at or above the line in its file), and the record's
+    text as ``line`` if asked for.
 
     Only ``id`` lines are tokenized before the shuffle (to carry their game id); every other
     line travels as text and is parsed after it, so parsing is spread over all shuffle
@@ -109,7 +110,7 @@ def tag_records(
     numbered = filled.select(
         "source_file", "line_no", "_text", "game_id", record_id.cast("long").alias("record_id"), "has_id_above"
     )
-    parsed = parse_text(numbered)
+    parsed = parse_text(numbered.withColumn("line", F.col("_text")) if with_line else numbered)
     if tags is not None:
         parsed = parsed.where(F.col("event_type").isin(*tags))
     return parsed.select(
@@ -120,6 +121,7 @@ def tag_records(
         "record_id",
         "field_count",
         "has_id_above",
+        *(["line"] if with_line else []),
     )
 
 

@@ -100,9 +100,16 @@ def game_info(staged: DataFrame, keys: Iterable[str] | None = None) -> DataFrame
     )
 
 
-def game_data(staged: DataFrame) -> DataFrame:
+def game_versions(staged: DataFrame) -> DataFrame:
+    """``version`` records: the format version that each game was written in. Not one of the seven tables;
+    an example of a table that a user registers beside them."""
+    return staged.where(F.col("event_type") == "version").select("game_id", _smallint(F.col("col2")).alias("version"))
+
+
+def game_data(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``data`` records (earned runs per pitcher); repeated records stay repeated."""
     return staged.where(F.col("event_type") == "data").select(
+        *keep,
         "game_id",
         F.col("col2").alias("metric_type"),
         F.col("col3").alias("player_code"),
@@ -110,9 +117,10 @@ def game_data(staged: DataFrame) -> DataFrame:
     )
 
 
-def game_rosters(staged: DataFrame) -> DataFrame:
+def game_rosters(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``start`` and ``sub`` records: who played, for which side, where in the order."""
     return staged.where(F.col("event_type").isin(*ROSTER_TAGS)).select(
+        *keep,
         "game_id",
         "record_id",
         "event_type",
@@ -133,11 +141,12 @@ def is_umpire_change(col2: Column) -> Column:
     return col2.contains(UMPIRE_CHANGE_MARK)
 
 
-def umpire_change_events(staged: DataFrame) -> DataFrame:
+def umpire_change_events(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Records of any tag whose ``col2`` mentions ``umpchange``: pieces 1-3 of ``col2`` are the
     inning, the position and the new umpire (missing pieces are NULL)."""
     pieces = umpire_change_pieces(F.col("col2"))
     return staged.where(is_umpire_change(F.col("col2"))).select(
+        *keep,
         "record_id",
         "game_id",
         _smallint(F.get(pieces, 1)).alias("inning"),
@@ -146,11 +155,11 @@ def umpire_change_events(staged: DataFrame) -> DataFrame:
     )
 
 
-def comments(staged: DataFrame) -> DataFrame:
+def comments(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Free-text ``com`` records that are not umpire changes (NULL text reaches no table)."""
     return staged.where(
         (F.col("event_type") == "com") & F.col("col2").isNotNull() & ~is_umpire_change(F.col("col2"))
-    ).select("record_id", "game_id", F.col("col2").alias("comment"))
+    ).select(*keep, "record_id", "game_id", F.col("col2").alias("comment"))
 
 
 def adjustment_payload(tag: Column, col2: Column, col3: Column) -> Column:
@@ -162,9 +171,10 @@ def adjustment_payload(tag: Column, col2: Column, col3: Column) -> Column:
     return payload
 
 
-def adjustments(staged: DataFrame) -> DataFrame:
+def adjustments(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Batter, pitcher, lineup, runner and pitcher-responsibility adjustments."""
     return staged.where(F.col("event_type").isin(*ADJUSTMENT_TAGS)).select(
+        *keep,
         "record_id",
         "game_id",
         "event_type",

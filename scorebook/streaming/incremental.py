@@ -36,7 +36,7 @@ from pyspark.sql.types import (
 from scorebook import settings
 from scorebook.functions.casts import lenient_cast
 from scorebook.operators.offsets import exclusive_prefix_sum
-from scorebook.operators.pivot import MAX_PIVOT_KEYS, check_case_clashes
+from scorebook.operators.pivot import check_case_clashes, observed_keys
 from scorebook.plans.reissue import newest_versions
 from scorebook.plans.staging import RECORD_COLUMNS, STAGED_COLUMNS, tag_records, with_staged
 from scorebook.plans.tables import INFO_TYPES
@@ -91,8 +91,7 @@ class IncrementalStaging:
         self.landed = LandedLog(spark, f"{state_dir}/landed", LINE_SCHEMA, "source_file", buckets)
         self.records = BucketedTable(spark, f"{state_dir}/records", RECORD_SCHEMA, "source_file", buckets)
         self.plays = BucketedTable(spark, f"{state_dir}/play_counts", PLAY_COUNT_SCHEMA, "source_file", buckets) if play_counts else None
-        self.info = BucketedTable(spark, f"{state_dir}/info_records", INFO_SCHEMA, "source_file", buckets) if game_facts else None
-        self.games = BucketedTable(spark, f"{state_dir}/game_facts", GAME_FACTS_SCHEMA, "game_id", buckets) if game_facts else None
+        self.facts = GameFacts(spark, state_dir, buckets) if game_facts else None
         self.buckets = buckets
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -111,10 +110,28 @@ class IncrementalStaging:
                 .agg(F.count(F.lit(1)).alias("plays"))
             )
             self.plays.replace_keys(touched, counts)
-        if self.info is not None:
-            self._update_game_facts(touched, restaged)
+        if self.facts is not None:
+            self.facts.replace_files(touched, restaged)
 
-    def _update_game_facts(self, touched: DataFrame, restaged: DataFrame) -> None:
+    def staged(self) -> DataFrame:
+        return with_record_ids(self.records.read()).select(*STAGED_COLUMNS)
+
+    def play_counts(self) -> DataFrame:
+        return self.plays.read().groupBy("game_id").agg(F.sum("plays").cast("long").alias("plays"))
+
+    def game_info(self) -> DataFrame:
+        return self.facts.game_info()
+
+
+class GameFacts:
+    """Info records by file, and the facts of each game made from them (the first value of each key)."""
+
+    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = DEFAULT_BUCKETS):
+        self.info = BucketedTable(spark, f"{state_dir}/info_records", INFO_SCHEMA, "source_file", buckets)
+        self.games = BucketedTable(spark, f"{state_dir}/game_facts", GAME_FACTS_SCHEMA, "game_id", buckets)
+
+    def replace_files(self, touched: DataFrame, restaged: DataFrame) -> None:
+        """Take in the records of the ``touched`` files; games that they held before or hold now are made anew."""
         new_info = restaged.where(
             (F.col("event_type") == "info") & F.col("game_id").isNotNull() & F.col("col2").isNotNull()
         ).select("source_file", "line_no", "game_id", F.col("col2").alias("info_key"), F.col("col3").alias("info_value"))
@@ -134,20 +151,10 @@ class IncrementalStaging:
         ).select("game_id", F.coalesce("facts", F.create_map().cast("map<string,string>")).alias("facts"))
         self.games.replace_keys(affected, facts)
 
-    def staged(self) -> DataFrame:
-        return with_record_ids(self.records.read()).select(*STAGED_COLUMNS)
-
-    def play_counts(self) -> DataFrame:
-        return self.plays.read().groupBy("game_id").agg(F.sum("plays").cast("long").alias("plays"))
-
     def game_info(self) -> DataFrame:
+        """One row per game with a typed column for each key, also for keys that never have a value."""
         games = self.games.read()
-        keys = sorted(
-            r[0]
-            for r in games.select(F.explode(F.map_keys("facts")).alias("k")).distinct().limit(MAX_PIVOT_KEYS + 1).collect()
-        )
-        if len(keys) > MAX_PIVOT_KEYS:
-            raise ValueError(f"more than {MAX_PIVOT_KEYS} distinct game facts")
+        keys = observed_keys(self.info.read(), "info_key")
         all_keys = sorted(set(keys) | set(INFO_TYPES))
         check_case_clashes(all_keys + ["game_id"])
         cols = []
