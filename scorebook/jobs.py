@@ -19,7 +19,7 @@ from scorebook.operators.forward_fill import forward_fill
 from scorebook.operators.frames import cast_columns, preview, rename_columns, split_column
 from scorebook.operators.pivot import observed_keys, pivot_first
 from scorebook.plans import build as build_plan
-from scorebook.plans import outcomes, quality, reissue, reports, tables
+from scorebook.plans import outcomes, quality, reissue, replay, reports, tables
 from scorebook.plans.merge import PublishedPlays
 from scorebook.plans.upsert import PublishedTables
 from scorebook.plans.staging import STAGED_COLUMNS, orphan_records as orphan_plan, stage_records as stage_plan, tag_records
@@ -156,6 +156,32 @@ def play_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.play_outcomes(plays)
 
 
+def _replayable(spark: SparkSession, data_dir: str, *more_tags: str) -> DataFrame:
+    return settings.checkpoint(_staged(spark, data_dir, ("id", "play", *more_tags)))
+
+
+def game_state_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outs, runners and score after every play."""
+    return replay.game_states(replay.replay(replay.plays_by_game(_replayable(spark, data_dir))))
+
+
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won-lost table of every season, from the scores of the replayed games."""
+    staged = _replayable(spark, data_dir, "info")
+    return replay.season_standings(replay.replay(replay.plays_by_game(staged)), tables.game_info(staged, REPORTED_INFO))
+
+
+def season_batting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batting line of every player and season."""
+    staged = _replayable(spark, data_dir, "info")
+    return replay.season_batting(replay.plays_by_game(staged), tables.game_info(staged, REPORTED_INFO))
+
+
+def run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average runs still to come in a half-inning, for each number of outs and occupied bases."""
+    return replay.run_expectancy(replay.replay(replay.plays_by_game(_replayable(spark, data_dir))))
+
+
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, register every table twice (the second replaces the first), read back by name."""
     root = _run_root(spark)

@@ -50,17 +50,18 @@ def advance_moves(advance: Column) -> Column:
     return F.when(advance.rlike("^[B123][-X][123H]"), _moves(F.concat(who, F.when(safe, to).otherwise(F.lit("X")))))
 
 
-def play_outcomes(plays: DataFrame) -> DataFrame:
+def play_outcomes(plays: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row for each of ``plays``: ``source_file, line_no, game_id, player_id, event, batter_to, runner1_to,
     runner2_to, runner3_to``. ``event`` is the first code's letters (``OUT`` where fielders' numbers come
-    first). Who stays has NULL; a play with a part that is not known has NULL throughout."""
+    first). Who stays has NULL; a play with a part that is not known has NULL throughout.
+    ``keep`` names columns of ``plays`` to carry behind these."""
     halves = F.split(F.translate("play_description", "!?#", ""), r"\.", 2)
     codes = F.split(F.get(F.split(F.get(halves, 0), "/", 2), 0), "[+;]")
     advances = F.coalesce(F.split(F.get(halves, 1), ";"), _moves())
     parts = F.concat(F.transform(codes, code_moves), F.transform(advances, advance_moves))
     keys = ["source_file", "line_no", "game_id", "player_id"]
     # flatten gives NULL when any part is NULL
-    moved = plays.select(*keys, F.get(codes, 0).alias("code"), F.flatten(parts).alias("moves"))
+    moved = plays.select(*keys, *keep, F.get(codes, 0).alias("code"), F.flatten(parts).alias("moves"))
     event = F.when(F.col("code").rlike("^[0-9]"), F.lit("OUT")).otherwise(
         F.regexp_extract("code", "^(SB|POCS|CS|[A-Z]+)", 1)
     )
@@ -73,4 +74,5 @@ def play_outcomes(plays: DataFrame) -> DataFrame:
         F.when(F.col("moves").isNotNull(), event).alias("event"),
         last("B").alias("batter_to"),
         *[last(base).alias(f"runner{base}_to") for base in "123"],
+        *keep,
     )
