@@ -159,6 +159,8 @@ def test_event_files_from_directories(spark, scratch_dir):
     assert latin[2] == 'start,p2,"Peña",1,1,1'
     everything = {r.source_file for r in land_event_files(spark, root).collect()}
     assert "events/readme.txt" in everything and "events/old/1990AAA.EVN" not in everything
+    nested = {r.source_file for r in land_event_files(spark, scratch_dir, nested=True).collect()}
+    assert nested == {f"landing/{name}" for name in everything}
     zdir = os.path.join(scratch_dir, "zips")
     os.makedirs(zdir)
     with open(os.path.join(zdir, "bundle.zip"), "wb") as f:
@@ -166,6 +168,27 @@ def test_event_files_from_directories(spark, scratch_dir):
     arch = read_archives(spark, zdir)
     assert [r.archive_name for r in arch.collect()] == ["bundle.zip"]
     assert archives.land_archive_lines(arch).count() == 6
+    os.makedirs(f"{zdir}/more")
+    with open(f"{zdir}/more/bundle.zip", "wb") as f:
+        f.write(_zip_bytes())
+    both = read_archives(spark, zdir)
+    assert {r.archive_name for r in both.collect()} == {"bundle.zip", "more/bundle.zip"}
+    assert archives.land_archive_lines(both).select("source_file", "line_no").distinct().count() == 12
+
+
+def test_pattern_characters_in_paths_are_plain(spark, scratch_dir):
+    import os
+
+    from scorebook.sources.event_files import land_event_files
+
+    root = os.path.join(scratch_dir, "part [1]{a}")
+    os.makedirs(f"{root}/events")
+    for name in ("2001[AB]*.EVN", "2001A.EVN"):
+        with open(f"{root}/events/{name}", "w") as f:
+            f.write("id,G\n\nversion,1")
+    expected = [(f"events/{name}", n, line) for name in ("2001A.EVN", "2001[AB]*.EVN") for n, line in ((1, "id,G"), (2, ""), (3, "version,1"))]
+    found = land_event_files(spark, root).select("source_file", "line_no", "line").collect()
+    assert sorted(map(tuple, found)) == expected
 
 
 def test_publish_views_job_registers_twice_and_reads_back(spark, data_root):
