@@ -1,31 +1,18 @@
 """Key-value pivot: one row per group, one column per key, the first non-NULL value wins.
 
 "First" is by an order column (lowest wins, NULL orders last, ties broken by the smallest
-value), so the result does not depend on row order the way ``first()`` does. The pivot is a
-single grouped aggregate of conditional ``min`` over structs: one shuffle keyed by the group,
-with map-side partial aggregation.
+value), so the result does not depend on row order the way ``first()`` does. The first value of each
+group and key is found on its own, so large groups are spread; each group then gathers one value for
+each key. The work doesn't grow with the number of columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Spark's own pivot refuses more distinct values than this without an explicit list.
-MAX_PIVOT_KEYS = 10_000
-
-
-def first_value_by_order(key: Column, key_value: str, value: Column, order: Column) -> Column:
-    """Aggregate: ``value`` of the row with ``key == key_value`` and non-NULL value that has
-    the lowest ``order``."""
-    candidate = F.when(
-        (key == F.lit(key_value)) & value.isNotNull(),
-        F.struct(order.isNull().alias("n"), order.alias("o"), value.alias("v")),
-    )
-    return F.min(candidate)["v"]
-
 
 def pivot_first(
     df: DataFrame,
@@ -37,23 +24,25 @@ def pivot_first(
 ) -> DataFrame:
     """Pivot ``key_col``/``value_col`` pairs into one column per key in ``keys`` (in the given
     order). Rows whose key is not listed are ignored; a key with no value gives NULL."""
-    key, value, order = F.col(key_col), F.col(value_col), F.col(order_col)
-    aggs = [first_value_by_order(key, k, value, order).alias(k) for k in keys]
-    if not aggs:
-        return df.select(*group_cols).distinct()
-    return df.groupBy(*group_cols).agg(*aggs)
-
+    keys = list(keys)
+    value, order = F.col(value_col), F.col(order_col)
+    groups = [F.col(c).alias(f"group{i}") for i, c in enumerate(group_cols)]
+    names = [f"group{i}" for i in range(len(groups))]
+    key = F.when(F.col(key_col).isin(keys), F.col(key_col)) if keys else F.lit(None).cast("string")
+    candidate = F.when(value.isNotNull(), F.struct(order.isNull().alias("n"), order.alias("o"), value.alias("v")))
+    firsts = df.select(*groups, key.alias("key"), candidate.alias("first")).groupBy(*names, "key").agg(F.min("first")["v"].alias("value"))
+    entry = F.when(F.col("key").isNotNull() & F.col("value").isNotNull(), F.struct("key", "value"))
+    gathered = firsts.groupBy(*names).agg(F.map_from_entries(F.collect_list(entry)).alias("values"))
+    return gathered.select(
+        *[F.col(name).alias(c) for name, c in zip(names, group_cols)],
+        *[F.try_element_at("values", F.lit(k)).alias(k) for k in keys],
+    )
 
-def observed_keys(df: DataFrame, key_col: str, max_keys: int = MAX_PIVOT_KEYS) -> list[str]:
-    """Distinct non-NULL keys, for pivots whose columns come from the data.
 
-    Only the key vocabulary reaches the driver; more than ``max_keys`` distinct keys is an
-    error, as for Spark's own pivot.
-    """
-    rows = df.where(F.col(key_col).isNotNull()).select(key_col).distinct().limit(max_keys + 1).collect()
-    if len(rows) > max_keys:
-        raise ValueError(f"more than {max_keys} distinct pivot keys in column {key_col!r}")
-    return sorted(r[0] for r in rows)
+def observed_keys(df: DataFrame, key_col: str) -> list[str]:
+    """Distinct non-NULL keys, for pivots whose columns come from the data. Only these reach the driver,
+    which holds the column names of any table."""
+    return sorted(r[0] for r in df.where(F.col(key_col).isNotNull()).select(key_col).distinct().collect())
 
 
 def check_case_clashes(keys: Iterable[str]) -> None:

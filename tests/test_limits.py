@@ -71,3 +71,13 @@ def test_an_earlier_result_outlives_a_later_run(spark, scratch_dir):
     # the table is a folder here, as large ones are; no game states its umpires
     assert [r.plays for r in jobs.stream_play_counts(spark, f"{scratch_dir}/b").collect()] == [2]
     assert jobs.umpire_assignments(spark, f"{scratch_dir}/b").count() == 0
+
+
+def test_more_than_ten_thousand_pivot_keys(spark):
+    from scorebook.operators.pivot import observed_keys, pivot_first
+
+    facts = spark.range(10_001).selectExpr("id % 2 AS game", "concat('k', id) AS key", "cast(id AS string) AS value", "id AS place")
+    keys = observed_keys(facts, "key")
+    rows = {r.game: r for r in pivot_first(facts, ["game"], "key", "value", "place", keys).collect()}
+    assert len(keys) == 10_001 and len(rows) == 2
+    assert (rows[0]["k10000"], rows[1]["k10000"], rows[1]["k9999"]) == ("10000", None, "9999")
