@@ -180,7 +180,7 @@ def test_quality_on_held_out_texts(spark, texts):
 
 def test_licence_bounds_lose_no_notice(spark):
     def dice(a, b):
-        a, b = (set(licences.bigrams_of(licences.words_of(x))) for x in (a, b))
+        a, b = (set(licences.bigrams_of(licences.words_of(x) if isinstance(x, str) else x)) for x in (a, b))
         return 2 * len(a & b) / max(1, len(a) + len(b))
 
     rng = random.Random(3)
@@ -196,8 +196,35 @@ def test_licence_bounds_lose_no_notice(spark):
     found = {r.doc_id: r for r in licences.licence_notices(df).collect()}
     for i, text in enumerate(rows):
         parts = re.split(r"(?<=[.!?;:])\s+", text)
-        assert found[i].score == pytest.approx(max(s if (s := dice(part, n)) >= 0.8 else 0 for part in parts for _, n in licences.NOTICES))
+        if max(dice(part, n) for part in parts for _, n in licences.NOTICES) >= 0.8:
+            assert found[i].notices
+        for notice in found[i].notices:
+            likeness = [dice(notice.passage, n) for name, n in licences.known_wordings() if name == notice.licence]
+            assert notice.score >= 0.8 and any(notice.score == pytest.approx(x) for x in likeness)
     assert found[-1].notices == found[-2].notices == [] and found[-1].licence is None
+    # with one wording, the score is that of the best of all runs of words
+    name, wording = next(n for n in licences.NOTICES if n[0] == "ISC")
+    alone = {r.doc_id: r.score for r in licences.licence_notices(df, notices=[(name, wording)]).collect()}
+    for i, text in enumerate(rows):
+        words = licences.words_of(f"Some line {text} more text")
+        best = max(dice(words[a:b], wording) for a in range(len(words)) for b in range(a + 2, min(len(words), a + 40) + 1))
+        assert alone[i] == pytest.approx(best if best >= 0.8 else 0)
+
+
+def test_full_licence_texts_and_headers_across_lines(spark):
+    full = dict(licences.known_wordings()[len(licences.NOTICES) :])  # the last wording of each is its full text
+    header = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public\n"
+        "# License as published by the Free Software Foundation, either version 3\n# of the License, or (at your option) any later version.\n"
+    )
+    rows = [(name, f"Copyright (c) someone\n\n{text}\nint main;") for name, text in full.items()]
+    rows += [(name, " ".join(text.split())) for name, text in full.items()] + [("GPL-3.0", header)]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id int, text string")
+    found = {r.doc_id: r for r in licences.licence_notices(df).collect()}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "AGPL-3.0", "Apache-2.0"} <= set(full)
+    assert [(found[i].licence, len(found[i].notices)) for i in range(len(rows))] == [(name, 1) for name, _ in rows]
+    twice = spark.createDataFrame([(1, f"{full['MIT']}\nother words\n{full['MIT']}")], "doc_id int, text string")
+    assert [n.licence for n in licences.licence_notices(twice).first().notices] == ["MIT", "MIT"]
 
 
 def test_empty_tables(spark):
