@@ -92,7 +92,7 @@ def _runs(texts: byte_words.Texts, length: int) -> tuple[Runs, byte_words.Rollin
     inside = np.cumsum(inside[:-1], dtype=np.int8).astype(bool)
     new = inside.copy()
     # the anchor changes when another hash is the smallest, or when the window leaves the anchor behind
-    new[1:] &= (smallest[1:] != smallest[:-1]) | (grams[: len(smallest) - 1] == smallest[:-1]) | ~inside[:-1]
+    new[1:] &= (smallest[1:] != smallest[:-1]) | (grams[: len(smallest[1:])] == smallest[:-1]) | ~inside[:-1]
     starts = bounds[:-1][long]
     new[starts] = True
     first = np.flatnonzero(new)

@@ -76,6 +76,13 @@ def test_repeated_passages_match_a_count_of_all_strings(documents, length):
     assert sorted(tuple(r) for r in found.select("doc_id", *passages.ADDED.names).collect()) == sorted(want)
 
 
+@pytest.mark.parametrize("size", [101, 102, 150, 199, 200])
+def test_one_short_text_has_no_repeated_passage(spark, size):
+    text = ("".join(map(str, range(100))) * 2)[:size]
+    row = passages.without_repeated_passages(spark.createDataFrame([(1, text)], "doc_id long, text string"), 200).first()
+    assert (row.text, row.n_bytes, row.n_removed) == (text, size, 0)
+
+
 def test_contamination_matches_a_search_for_every_window(spark, documents, texts):
     items = [(1, texts[4]), (2, "one"), (3, None), (3, ""), (4, "not in any document " * 4), (None, texts[2]), (5, texts[7]), (5, texts[7])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
