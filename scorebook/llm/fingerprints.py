@@ -37,8 +37,29 @@ def signature(text: Column) -> Column:
         runs = F.transform(
             words, lambda word, i: F.struct(F.xxhash64(word, *[F.get(words, i + k) for k in range(1, KMER)]).alias("hash"), i.alias("at"))
         )
-        # Equal runs are neighbours, in text order: their place among each other is their number.
-        return _let(F.sort_array(runs), of_runs)
+        return _let(F.sort_array(runs), with_numbers)
+
+    def with_numbers(runs: Column) -> Column:
+        # Equal runs are neighbours, in text order. The first keeps its hash; later ones get that of run and number.
+        again = lambda run, i: (i > 0) & (F.get(runs, i - 1)["hash"] == run["hash"])
+
+        def merged(copies: Column) -> Column:
+            firsts = F.filter(runs, lambda run, i: ~again(run, i))
+            smallest = _let(firsts, lambda firsts: F.filter(firsts, lambda run, i: (i < 2) | (bin_of(F.get(firsts, i - 2)) != bin_of(run))))
+            return F.when(F.size(copies) == 0, runs).otherwise(F.sort_array(F.concat(smallest, numbered(copies))))
+
+        return _let(_let(F.filter(runs, again), merged), of_runs)
+
+    def numbered(copies: Column) -> Column:
+        def groups(firsts: Column) -> Column:
+            def group(first: Column, i: Column) -> Column:
+                equal = F.slice(copies, first + 1, F.coalesce(F.get(firsts, i + 1), F.size(copies)) - first)
+                return F.transform(equal, lambda run, number: F.struct(F.xxhash64(run["hash"], number).alias("hash"), run["at"].alias("at")))
+
+            return F.flatten(F.transform(firsts, group))
+
+        first = F.transform(copies, lambda run, i: F.when((i == 0) | (F.get(copies, i - 1)["hash"] != run["hash"]), i))
+        return _let(F.filter(first, lambda i: i.isNotNull()), groups)
 
     def of_runs(runs: Column) -> Column:
         def first_of_bin(run: Column, i: Column) -> Column:

@@ -113,6 +113,15 @@ def test_fingerprints_follow_order_and_edits(spark, texts):
     assert near["same"] == 1 and near["edited"] > 0.8 and near["moved"] < near["edited"] and near["other"] == near["none"] == 0
 
 
+def test_fingerprints_count_repeated_passages(spark):
+    from pyspark.sql import functions as F
+
+    passage = " ".join(f"w{i}" for i in range(60)) + " "
+    rows = [(2, passage * 2), (100, passage * 100)]
+    few, many = (fingerprints.signature(F.lit(text)) for _, text in rows)
+    assert spark.range(1).select(fingerprints.likeness(few, many)).first()[0] < 0.3
+
+
 def test_next_rows_go_round(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "NEIGHBOURHOOD", 3)
     keys = [None, 5, 5, -2, *range(10, 60)]
