@@ -1,7 +1,7 @@
 """Fingerprints whose likeness follows the edit distance of texts (order min-hash).
 
 A text is taken as its runs of ``KMER`` words, each numbered by how often it came before, so that repeated
-runs count. Hashes put the numbered runs into ``2**BIN_BITS`` bins. Each bin keeps its two smallest runs,
+runs count. Where a text has no blanks between words, its characters are taken for words. Hashes put the numbered runs into ``2**BIN_BITS`` bins. Each bin keeps its two smallest runs,
 puts them back into text order and hashes that pair. Two texts agree in a bin only where they share both
 runs *in the same order*; moving passages around lowers the likeness, which a set of runs would not see.
 
@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 
 KMER = 3
 BIN_BITS = 6
+#: Characters of scripts that are written without blanks between words, and white space of all kinds.
+UNSPACED = r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+SPACE = r"\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+#: Longer words, and words in unspaced scripts, fall into single characters.
+LONGEST_WORD = 40
+WORD = f"(?<![^{SPACE}{UNSPACED}])[^{SPACE}{UNSPACED}]{{1,{LONGEST_WORD}}}+(?![^{SPACE}{UNSPACED}])|[^{SPACE}]"
 #: Rows that are sorted together to find each row's neighbour.
 NEIGHBOURHOOD = 2000
 
@@ -28,8 +34,8 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def signature(text: Column) -> Column:
-    """At most ``2**BIN_BITS`` numbers, ascending: one for each bin that holds a run. Words are what single
-    blanks separate, so every text has one at least; the last runs of a text are shorter. Null is empty."""
+    """At most ``2**BIN_BITS`` numbers, ascending: one for each bin that holds a run. A text without
+    words has one empty word; the last runs of a text are shorter. Null is empty."""
     pair = lambda a, b: F.when(a["at"] < b["at"], F.xxhash64(a["hash"], b["hash"])).otherwise(F.xxhash64(b["hash"], a["hash"]))
     bin_of = lambda run: F.shiftright(run["hash"], 64 - BIN_BITS)
 
@@ -73,7 +79,15 @@ def signature(text: Column) -> Column:
 
         return F.filter(F.transform(runs, hashed), lambda value: value.isNotNull())
 
-    return _let(F.split(F.coalesce(text, F.lit("")), " "), of_words)
+    text = F.coalesce(text, F.lit(""))
+
+    def cut(words: Column) -> Column:
+        """Most texts are whole once split at white space; only the others need the slower search for words."""
+        odd = F.rlike(text, F.lit(f"[{UNSPACED}]")) | F.exists(words, lambda word: F.char_length(word) > LONGEST_WORD)
+        return F.when(odd, F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).otherwise(words)
+
+    some = lambda words: F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
+    return _let(_let(_let(F.array_remove(F.split(text, f"[{SPACE}]+"), ""), cut), some), of_words)
 
 
 def as_text(signature: Column) -> Column:

@@ -122,6 +122,17 @@ def test_fingerprints_count_repeated_passages(spark):
     assert spark.range(1).select(fingerprints.likeness(few, many)).first()[0] < 0.3
 
 
+def test_fingerprints_of_texts_without_blanks(spark):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(5)
+    write = lambda first: "".join(chr(first + rng.randrange(900)) for _ in range(600))
+    lines = "\n".join(f"w{i}" for i in range(400))
+    rows = [(t, t[: len(t) * 9 // 10] + end) for t, end in [(write(0x4E00), write(0x4E00)[:60]), (lines, "\nother\tend"), ("".join(f"{i:x}" for i in range(900)), "zz")]]
+    near = spark.createDataFrame(rows, "a string, b string").select(fingerprints.likeness(fingerprints.signature(F.col("a")), fingerprints.signature(F.col("b"))))
+    assert all(row[0] > 0.5 for row in near.collect())
+
+
 def test_next_rows_go_round(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "NEIGHBOURHOOD", 3)
     keys = [None, 5, 5, -2, *range(10, 60)]
