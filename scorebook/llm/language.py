@@ -48,12 +48,10 @@ class LanguageModel(NamedTuple):
     scripts: np.ndarray
 
 
-def fit(labelled: DataFrame, sample: int = 20_000) -> LanguageModel:
-    """Learn from ``labelled (text, lang)``; rows with a null in either are left out. At most about
-    ``sample`` texts are used, chosen by a hash of the text. Raises where no row is left."""
+def fit(labelled: DataFrame) -> LanguageModel:
+    """Learn from ``labelled (text, lang)``; rows with a null in either are left out. All texts are
+    used, so that rare languages are learned from tables of any size. Raises where no row is left."""
     labelled = labelled.select("text", "lang").dropna()
-    share = sample / max(sample, labelled.count())
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,18 +62,19 @@ def fit(labelled: DataFrame, sample: int = 20_000) -> LanguageModel:
                     codes, words = _trigrams(texts)
                     trigrams += np.bincount(codes[_inside(words)], minlength=len(trigrams))
                     scripts += np.bincount(_scripts(texts.data, words.start), minlength=len(scripts))
-                columns = [pa.array([language.as_py()]), pa.array([trigrams]), pa.array([scripts])]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "trigrams", "scripts"])
-
-    # few partitions, so that few tables of counts come back
-    counts = labelled.where(chosen).repartition(8).mapInArrow(
-        run, "lang string, trigrams array<double>, scripts array<double>"
-    )
+                both = np.append(trigrams, scripts)
+                seen = np.append(0, 1 + np.flatnonzero(both[1:]))  # the first also for texts without words
+                columns = [pa.array([language.as_py()] * len(seen), pa.string()), pa.array(seen), pa.array(both[seen])]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "code", "times"])
+
+    # codes of trigrams, then of scripts; summed before they come back
+    counts = labelled.mapInArrow(run, "lang string, code long, times double").groupBy("lang", "code").agg(F.sum("times").alias("times"))
+    summed = counts.groupBy("lang").agg(F.collect_list("code").alias("codes"), F.collect_list("times").alias("times")).toArrow()
     totals: dict[str, list[np.ndarray]] = {}
-    for row in counts.toArrow().to_batches():
-        for lang, *tables in zip(*(row.column(name) for name in ("lang", "trigrams", "scripts"))):
-            tables = [table.values.to_numpy() for table in tables]
-            totals[lang.as_py()] = [a + b for a, b in zip(totals.get(lang.as_py(), (0, 0)), tables)]
+    for lang, codes, times in zip(*(summed.column(name) for name in ("lang", "codes", "times"))):
+        both = np.zeros((1 << TRIGRAM_BITS) + len(SCRIPTS))
+        both[codes.values.to_numpy()] = times.values.to_numpy()
+        totals[lang.as_py()] = np.split(both, [1 << TRIGRAM_BITS])
     if not totals:
         raise ValueError("no labelled text to learn languages from")
     languages = sorted(totals, key=lambda lang: (-totals[lang][0].sum(), lang))

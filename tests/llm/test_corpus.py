@@ -192,6 +192,14 @@ def test_languages_are_told_apart_within_a_text(spark):
     assert found[2].lang_pred == "ru" and found[3].lang_pred == found[4].lang_pred == "und" and found[5].lang_pred in kinds
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    from pyspark.sql import functions as F
+
+    common = spark.range(100_000).select(F.concat(F.lit("karo milu "), F.col("id").cast("string")).alias("text"), F.lit("xx").alias("lang"))
+    rare = spark.createDataFrame([(f"strend wulgh {i}", f"r{i}") for i in range(12)], "text string, lang string")
+    assert set(language.fit(common.union(rare)).languages) == {"xx", *(f"r{i}" for i in range(12))}
+
+
 def test_quality_on_held_out_texts(spark, texts):
     from pyspark.sql import functions as F
 
