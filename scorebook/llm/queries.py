@@ -12,11 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.fs import new_run_dir, remove_own_dir
-from scorebook.llm import decontamination, fingerprints, language, licences, ngram_join, packing, passages, quality, sharding, warc
+from scorebook.llm import decontamination, fingerprints, language, licences, ngram_join, packing, passages, quality, sharding, url_filter, warc
 from scorebook.settings import checkpoint, checkpoint_root
 
 SHARDS = 40
 ACCEPTED_SCORE = 0.7
+URL_RULES = [
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -133,3 +140,8 @@ def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices in each document."""
     return licences.licence_notices(_table(spark, data_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules or by what they teach about n-grams."""
+    return url_filter.judge(_table(spark, data_dir, "pages"), "page_id", URL_RULES)
