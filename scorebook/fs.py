@@ -18,6 +18,26 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file, in place of an earlier one."""
+    p, fs = _path(spark, location)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_texts(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Name and text of each small file that fits ``pattern``."""
+    p, fs = _path(spark, pattern)
+    io = spark.sparkContext._jvm.org.apache.commons.io.IOUtils
+    texts = {}
+    for status in fs.globStatus(p) or []:
+        stream = fs.open(status.getPath())
+        texts[status.getPath().getName()] = io.toString(stream, "UTF-8")
+        stream.close()
+    return texts
+
+
 def new_run_dir(parent: str, label: str) -> str:
     """A fresh, unique folder name under ``parent`` for this run's own scratch data."""
     return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"

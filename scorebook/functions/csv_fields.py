@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field, preceded by its separating comma: a quoted run (with "" escapes) or a run
-# without commas.
-CSV_FIELD_REGEX = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# One field, preceded by its separating comma: a quoted run (with "" escapes) and what follows it up to the
+# next comma, all of the rest where the quote is never closed, or a run without commas.
+CSV_FIELD_REGEX = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*+|\z)|[^,]*+)'
 
 
 def strip_line_terminator(line: Column) -> Column:
@@ -45,8 +45,8 @@ CSV_OPTIONS = {
 def csv_record(line: Column, names: list[str]) -> Column:
     """Struct of the first ``len(names)`` CSV fields of ``line`` as strings (later fields are
     dropped, missing ones are NULL; empty strings are left to the caller)."""
-    # Spark's parser stops at 20,480 fields; a line that may have so many is cut to the wanted ones.
-    wanted = F.regexp_extract(F.concat(F.lit(","), line), f"^((?:{CSV_FIELD_REGEX}){{1,{len(names)}}})", 1)
+    # Spark's parser stops at 20,480 fields; a line that may have so many is cut behind the wanted ones.
+    wanted = F.regexp_extract(F.concat(F.lit(","), line), f"^((?:{CSV_FIELD_REGEX}){{1,{len(names)}}},?)", 1)
     line = F.when(F.length(line) < 20_000, line).otherwise(F.substr(wanted, F.lit(2)))
     schema = ", ".join(f"`{n}` STRING" for n in names)
     return F.from_csv(line, schema, CSV_OPTIONS)
@@ -58,9 +58,9 @@ def csv_tokens(line: Column) -> Column:
 
 
 def _unquote(token: Column) -> Column:
-    quoted = token.startswith('"') & token.endswith('"') & (F.length(token) >= 2)
-    inner = F.regexp_replace(F.substr(token, F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(token)
+    quoted = token.rlike(r'^"[^"]*+(?:""[^"]*+)*+"?+\z')  # also where the quote is never closed
+    inner = F.regexp_extract(token, r'^"([^"]*+(?:""[^"]*+)*+)', 1)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(token)
 
 
 def csv_field(tokens: Column, index: int) -> Column:

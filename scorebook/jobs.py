@@ -143,6 +143,14 @@ def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_plan.full_build(spark, _lines(spark, data_dir), _run_root(spark), lenient=True)
 
 
+def lasting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the seven tables under names that outlast this session, and report them as another session finds them."""
+    names = build_plan.save_tables(spark, _lines(spark, data_dir), _run_root(spark), lenient=True)
+    later = spark.newSession()
+    found = [(name, later.table(name).count(), later.table(name).columns) for name in names]
+    return spark.createDataFrame(found, "table_name string, row_count long, column_names array<string>")
+
+
 def build_registered_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the seven tables and one more of the user's own, ``game_versions``, in one run; returns its rows."""
     builders = tables.TABLE_BUILDERS | {"game_versions": tables.game_versions}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, ShortType, StringType, StructField, StructType
 
 from scorebook import fs, settings
-from scorebook.plans.reissue import changed_files, newest_versions
+from scorebook.plans.reissue import newest_versions, superseded_files
 from scorebook.plans.staging import tag_records
 from scorebook.plans.tables import game_events
 from scorebook.operators.offsets import exclusive_prefix_sum
@@ -69,8 +69,8 @@ class PublishedPlays:
         self.spans.replace_keys(files, spans)
 
     def apply_reissues(self, lines: DataFrame, reissues: DataFrame) -> None:
-        """Replace the rows of files whose newest version is a re-issue; others stay as they are."""
-        changed = settings.checkpoint(changed_files(lines, reissues))
+        """Replace the rows of files of which ``lines`` does not hold exactly the newest version; others stay as they are."""
+        changed = settings.checkpoint(superseded_files(lines, reissues))
         if changed.isEmpty():
             return
         every = lines.unionByName(reissues).join(changed, "source_file", "left_semi")

@@ -27,17 +27,6 @@ def newest_versions(lines: DataFrame, reissues: DataFrame) -> DataFrame:
     return kept.dropDuplicates(["source_file", "line_no"]).select(*LINE_COLUMNS)
 
 
-def changed_files(lines: DataFrame, reissues: DataFrame) -> DataFrame:
-    """Files whose newest version is not the one in the original landing."""
-    original = lines.groupBy("source_file").agg(F.max("file_modified").alias("_orig"))
-    reissued = reissues.groupBy("source_file").agg(F.max("file_modified").alias("_new"))
-    return (
-        reissued.join(original, "source_file", "left")
-        .where(F.col("_orig").isNull() | (F.col("_new") > F.col("_orig")))
-        .select("source_file")
-    )
-
-
 def superseded_files(lines: DataFrame, reissues: DataFrame) -> DataFrame:
     """Files of which ``lines`` does not hold exactly the newest version: re-issued ones, new ones, and
     those that landed in several versions."""

@@ -195,7 +195,7 @@ WITH landed AS (
          CASE WHEN suffix(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS text
   FROM landed
 ), kept AS (
-  SELECT source_file, line_no, regexp_extract_all(',' || text, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1) AS tokens
+  SELECT source_file, line_no, regexp_extract_all(',' || text, ',("[^"]*(?:""[^"]*)*$|"[^"]*(?:""[^"]*)*"[^,]*|[^,]*)', 1) AS tokens
   FROM texts WHERE regexp_matches(text, '[^\x00-\x20]')
 ), fields AS (
   SELECT source_file, line_no, len(tokens) AS field_count,

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, location: str, partition_by: list[str] | None = None) -> None:
@@ -13,6 +16,13 @@ def write_parquet(df: DataFrame, location: str, partition_by: list[str] | None =
     writer.parquet(location)
 
 
+def write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """``write`` a table and return its rows, counted on the way. ``write`` must add no step of its own."""
+    written = Observation()
+    write(df.observe(written, F.count(F.lit(1)).alias("rows")))
+    return written.get["rows"]
+
+
 def register_view(spark: SparkSession, name: str, location: str) -> None:
     """Make the Parquet table at ``location`` queryable as ``name`` without copying it.
     Registering the same name again replaces the view."""

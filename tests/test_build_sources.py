@@ -91,7 +91,7 @@ def test_newest_versions(spark):
     reissues = newer.unionByName(stale_late).unionByName(newer)
     out = reissue.newest_versions(original, reissues).orderBy("line_no").collect()
     assert [r.line for r in out] == ["id,G1", "play,1,0,p,00,,NEW"]
-    changed = [r.source_file for r in reissue.changed_files(original, reissues).collect()]
+    changed = [r.source_file for r in reissue.superseded_files(original, reissues).collect()]
     assert changed == ["events/a.EVN"]
 
 
@@ -124,6 +124,10 @@ def test_published_plays_merge_only_changed_files(spark, scratch_dir):
     expected = sorted((r.record_id, r.game_id, r.play_description) for r in batch.collect())
     assert merged == expected
     assert [d for _, _, d in merged] == ["NEW", "ADDED", "KEEP", "KEEP2"]
+    both = PublishedPlays(spark, f"{scratch_dir}/landed_twice", buckets=4)  # the newer version landed beside the older
+    both.load(original.unionByName(reissued))
+    both.apply_reissues(original.unionByName(reissued), reissued.limit(0))
+    assert sorted((r.record_id, r.game_id, r.play_description) for r in both.read().collect()) == expected
 
 
 def newest_versions_lines(original, reissued):

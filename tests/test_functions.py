@@ -15,6 +15,7 @@ from scorebook.functions import (
     split_physical_lines,
     strip_line_terminator,
 )
+from scorebook.functions.csv_fields import csv_record
 
 LINES = [
     'start,bravb001,"Bo Bravo, Jr.",1,0,1',
@@ -26,6 +27,9 @@ LINES = [
     "a,,b,",
     'com,"' + ("rain delay, " * 800) + '"',
     'name,"  stray spaces  ",Ñandú �',
+    'play,1,0,p,00,"X,S8',
+    'com,"never ""closed"", not even here, at all',
+    'com,"a""',
 ]
 
 
@@ -41,6 +45,16 @@ def test_csv_fields_match_python_csv(spark):
         assert got == want, r.line[:60]
 
 
+def test_long_lines_have_the_same_fields(spark):
+    """A line that is cut before it is parsed gives what a short one gives."""
+    odd = ['"a"b,c', 'a"b,"c,d"', '"",""', '"a,b']
+    df = spark.createDataFrame([(line,) for line in LINES + odd], "line string")
+    names = [f"f{i}" for i in range(9)]
+    after = lambda first: csv_record(F.concat(F.lit(first + ","), "line"), names).dropFields("f0")
+    rows = df.select("line", after("y").alias("short"), after("y" * 20_000).alias("long")).collect()
+    assert [r.line for r in rows if r.short != r.long] == []
+
+
 def test_line_terminator_and_blank_lines(spark):
     df = spark.createDataFrame([("a,b\r",), ("a,b\r\r",), ("\r",), ("",), ("\x1a",), ("  ",), (" x",)], "line string")
     out = df.select(strip_line_terminator(F.col("line")).alias("t")).select("t", has_visible_char(F.col("t")).alias("v")).collect()
