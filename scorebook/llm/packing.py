@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ def power_of_two_sequences(documents: DataFrame, tokenizer_file: str, longest: i
         raise ValueError(f"longest must be a power of two, not {longest}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequence = SegmentEncoder(tokenizer_file), TaskContext.get().partitionId() << 40
+        encoder, sequence = encoder_of(tokenizer_file), TaskContext.get().partitionId() << 40
         for batch in batches:
             for part, texts in byte_words.slices(batch, "text"):
                 ids, bounds = encoder.encode(texts)
@@ -91,7 +93,7 @@ class SegmentEncoder:
     PUNCTUATION = np.array([chr(b) in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~" for b in range(256)])
     LETTER = np.array([0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A for b in range(256)])
 
-    #: Segments remembered by a task, and ids; beyond them it starts afresh.
+    #: Segments remembered, and ids; beyond them it starts afresh.
     REMEMBERED, REMEMBERED_IDS = 1_500_000, 20_000_000
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -102,9 +104,10 @@ class SegmentEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
+        self._keys = np.empty(0, dtype=np.uint64)  # sorted; the ids of key i are those of slot i
+        self._slot = np.empty(0, dtype=np.int64)
         self._ids = np.empty(1 << 16, dtype=np.uint32)
-        self._bounds = np.zeros(1 << 16, dtype=np.int64)
+        self._bounds = np.zeros(1, dtype=np.int64)
 
     def encode(self, texts: byte_words.Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each text's followed by the end-of-document id, and bounds."""
@@ -113,7 +116,7 @@ class SegmentEncoder:
         end = np.append(start[1:], len(data))
         keys = byte_words.Rolling(byte_words.byte_codes(data))(start, end)
         keys, first, number = np.unique(keys, return_index=True, return_inverse=True)
-        slots = self._slots(keys.tolist(), data, start[first], end[first])[number]
+        slots = self._slots(keys, data, start[first], end[first])[number]
         sizes = self._bounds[slots + 1] - self._bounds[slots]
         segments = np.searchsorted(start, bounds)  # first segment of each text
         before = np.append(0, np.cumsum(sizes))
@@ -135,19 +138,41 @@ class SegmentEncoder:
         begins[bounds] = True
         return np.flatnonzero(begins[:-1])
 
-    def _slots(self, keys: list[int], data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        if len(self._known) > self.REMEMBERED or self._bounds[len(self._known)] > self.REMEMBERED_IDS:
+    def _slots(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Where the ids of each segment are; ``keys`` are sorted and differ."""
+        if len(self._keys) > self.REMEMBERED or self._bounds[-1] > self.REMEMBERED_IDS:
             self._forget()
-        missing = [i for i, key in enumerate(keys) if key not in self._known]
-        texts = [data[start[i] : end[i]].tobytes().decode() for i in missing]
-        for i, found in zip(missing, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            slot = len(self._known)
-            low, high = self._bounds[slot], self._bounds[slot] + len(found.ids)
-            if high > len(self._ids):
-                self._ids = np.append(self._ids, np.empty(max(len(self._ids), len(found.ids)), dtype=np.uint32))
-            if slot + 2 > len(self._bounds):
-                self._bounds = np.append(self._bounds, np.zeros_like(self._bounds))
-            self._ids[low:high] = found.ids
-            self._bounds[slot + 1] = high
-            self._known[keys[i]] = slot
-        return np.array([self._known[key] for key in keys], dtype=np.int64)
+        place = np.searchsorted(self._keys, keys)
+        known = np.zeros(len(keys), dtype=bool)
+        inside = place < len(self._keys)
+        known[inside] = self._keys[place[inside]] == keys[inside]
+        slots = np.empty(len(keys), dtype=np.int64)
+        slots[known] = self._slot[place[known]]
+        new = np.flatnonzero(~known)
+        slots[new] = len(self._bounds) - 1 + np.arange(len(new))
+        self._remember(data, start[new], end[new])
+        self._keys = np.insert(self._keys, place[new], keys[new])
+        self._slot = np.insert(self._slot, place[new], slots[new])
+        return slots
+
+    def _remember(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        """Encode segments and append their ids."""
+        sizes = end - start
+        bounds = np.append(0, np.cumsum(sizes))
+        content = data[np.repeat(start - bounds[:-1], sizes) + np.arange(bounds[-1])]
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+        texts = pa.Array.from_buffers(pa.large_string(), len(sizes), buffers).to_pylist()
+        found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        low = self._bounds[-1]
+        self._bounds = np.append(self._bounds, low + np.cumsum(counts))
+        high = self._bounds[-1]
+        if high > len(self._ids):
+            self._ids = np.append(self._ids, np.empty(max(len(self._ids), high - low), dtype=np.uint32))
+        self._ids[low:high] = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=high - low)
+
+
+@cache
+def encoder_of(tokenizer_file: str) -> SegmentEncoder:
+    """One encoder for all tasks that a worker runs one after another, so that they share what it remembers."""
+    return SegmentEncoder(tokenizer_file)
