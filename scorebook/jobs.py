@@ -19,7 +19,7 @@ from scorebook.operators.forward_fill import forward_fill
 from scorebook.operators.frames import cast_columns, preview, rename_columns, split_column
 from scorebook.operators.pivot import observed_keys, pivot_first
 from scorebook.plans import build as build_plan
-from scorebook.plans import outcomes, quality, reissue, replay, reports, tables
+from scorebook.plans import outcomes, players, quality, reissue, replay, reports, search, seasons, tables
 from scorebook.plans.merge import PublishedPlays
 from scorebook.plans.upsert import PublishedTables
 from scorebook.plans.staging import STAGED_COLUMNS, orphan_records as orphan_plan, stage_records as stage_plan, tag_records
@@ -30,6 +30,7 @@ from scorebook.streaming.incremental import IncrementalStaging, NewestVersions,
 
 PREVIEW_ROWS = 20
 SEARCH_WORD = "rain"
+RANKED_SEARCH = "rain delay tarp"
 EVENT_PIVOT_KEYS = ("click", "error", "purchase", "signup", "view")
 
 
@@ -190,6 +191,26 @@ def run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.run_expectancy(replay.replay(replay.plays_by_game(_replayable(spark, data_dir))))
 
 
+def win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home team's chance to win, for each inning, side, number of outs, occupied bases and lead."""
+    return seasons.win_probability(settings.checkpoint(replay.replay(replay.plays_by_game(_replayable(spark, data_dir)))))
+
+
+def _season_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    staged = _replayable(spark, data_dir, "info")
+    return replay.replay(replay.plays_by_game(staged)), tables.game_info(staged, REPORTED_INFO)
+
+
+def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's teams by strength, which allows for the strength of their opponents."""
+    return seasons.team_strength(*_season_results(spark, data_dir))
+
+
+def winning_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest winning streak of every team in each season."""
+    return seasons.winning_streaks(*_season_results(spark, data_dir))
+
+
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, register every table twice (the second replaces the first), read back by name."""
     root = _run_root(spark)
@@ -568,6 +589,26 @@ def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.player_name_variants(tables.game_rosters(_staged(spark, data_dir)))
 
 
+def same_player_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of player ids that may be one person, by their names."""
+    return players.same_player_candidates(settings.checkpoint(tables.game_rosters(_staged(spark, data_dir, ("start", "sub")))))
+
+
+def player_counts_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many players each season, team and position had, with every subtotal, from stored summaries."""
+    t = _tables(spark, data_dir, "game_info", "game_rosters")
+    location = f"{_run_root(spark)}/player_summaries"
+    players.write_player_summaries(t.game_rosters, t.game_info, location)
+    return players.player_counts(spark, location)
+
+
+def ranked_comment_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments on rain, delays and tarps, the most telling first."""
+    staged = settings.checkpoint(_staged(spark, data_dir, ("com",)))
+    comments = tables.comments(staged, keep=("source_file", "line_no")).drop("record_id")
+    return search.ranked_comments(comments, RANKED_SEARCH)
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB dialect)
 # Reference queries for the general-operator jobs above, over views named after the tables.
 

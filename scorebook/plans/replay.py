@@ -136,19 +136,30 @@ def _seasons(game_info: DataFrame, *columns: str) -> DataFrame:
     return game_info.select("game_id", F.year("date").alias("season"), *columns).where("season IS NOT NULL")
 
 
-def season_standings(replayed: DataFrame, game_info: DataFrame) -> DataFrame:
-    """Won-lost table of every season. A game held twice counts once; one without a date or a team is left out."""
+def season_games(replayed: DataFrame, game_info: DataFrame, *columns: str) -> DataFrame:
+    """``game_id, visitor, home`` (final scores), ``season, hometeam, visteam`` and further columns of ``game_info``. A
+    game held twice counts once; one without a date or a team is left out."""
     # scores never fall, so the highest is the final one
     finals = replayed.where("game_copy = 1").groupBy("game_id").agg(
         F.max("visitor_score").alias("visitor"), F.max("home_score").alias("home")
     )
-    games = finals.join(_seasons(game_info, "hometeam", "visteam"), "game_id")
-    games = games.where("hometeam IS NOT NULL AND visteam IS NOT NULL")
-    sides = games.select("season", F.col("hometeam").alias("team"), F.col("home").alias("own"), F.col("visitor").alias("other"))
-    sides = sides.unionByName(
-        games.select("season", F.col("visteam").alias("team"), F.col("visitor").alias("own"), F.col("home").alias("other"))
-    )
-    table = sides.groupBy("season", "team").agg(
+    games = finals.join(_seasons(game_info, "hometeam", "visteam", *columns), "game_id")
+    return games.where("hometeam IS NOT NULL AND visteam IS NOT NULL")
+
+
+def sides(games: DataFrame, *columns: str) -> DataFrame:
+    """``season, team, own, other`` and further columns for both teams of each of ``season_games``; ``opponent`` may be
+    one of them."""
+    home = {"team": "hometeam", "opponent": "visteam", "own": "home", "other": "visitor"}
+    away = {"team": "visteam", "opponent": "hometeam", "own": "visitor", "other": "home"}
+    wanted = ("season", "team", "own", "other", *columns)
+    one, two = (games.select(*[F.col(side.get(name, name)).alias(name) for name in wanted]) for side in (home, away))
+    return one.unionByName(two)
+
+
+def season_standings(replayed: DataFrame, game_info: DataFrame) -> DataFrame:
+    """Won-lost table of every season. A game held twice counts once; one without a date or a team is left out."""
+    table = sides(season_games(replayed, game_info)).groupBy("season", "team").agg(
         F.count("*").alias("games"),
         F.count_if(F.col("own") > F.col("other")).alias("wins"),
         F.count_if(F.col("own") < F.col("other")).alias("losses"),
@@ -194,19 +205,26 @@ def season_batting(plays: DataFrame, game_info: DataFrame) -> DataFrame:
     )
 
 
-def run_expectancy(replayed: DataFrame) -> DataFrame:
-    """Average runs from a play to the end of its half-inning, by the outs and occupied bases before the play.
-    Unknown plays, those without action and those after the third out are not averaged; runs on them count for
-    earlier plays. A game held twice counts once."""
+def plays_before(replayed: DataFrame) -> DataFrame:
+    """Each play with what holds before it: ``outs, on_first, on_second, on_third`` and ``home_lead``, the home team's
+    lead. ``to_come`` is the runs from the play to the end of its half-inning. A game held twice counts once."""
     half = Window.partitionBy("game_id", "half_inning").orderBy("line_no")
-    before = replayed.where("game_copy = 1 AND half_inning IS NOT NULL").select(
-        "event",
+    gained = F.when(F.col("is_home_team"), F.col("runs")).otherwise(-F.col("runs"))
+    return replayed.where("game_copy = 1 AND half_inning IS NOT NULL").select(
+        "game_id", "line_no", "inning", "is_home_team", "event",
         F.lag("outs", 1, 0).over(half).alias("outs"),
         *[F.lag(F.col(f"runner{n}").isNotNull(), 1, False).over(half).alias(base)
           for n, base in enumerate(("on_first", "on_second", "on_third"), start=1)],
+        (F.col("home_score") - F.col("visitor_score") - gained).alias("home_lead"),
         F.sum("runs").over(half.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("to_come"),
     )
-    counted = before.where("event <> 'NP' AND outs < 3")
+
+
+def run_expectancy(replayed: DataFrame) -> DataFrame:
+    """Average runs from a play to the end of its half-inning, by the outs and occupied bases before the play.
+    Unknown plays, those without action and those after the third out are not averaged; runs on them count for
+    earlier plays. A game held twice counts once."""
+    counted = plays_before(replayed).where("event <> 'NP' AND outs < 3")
     return counted.groupBy("outs", "on_first", "on_second", "on_third").agg(
         F.count("*").alias("plays"), F.avg("to_come").alias("expected_runs")
     )
