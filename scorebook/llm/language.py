@@ -50,7 +50,7 @@ class LanguageModel(NamedTuple):
 
 def fit(labelled: DataFrame) -> LanguageModel:
     """Learn from ``labelled (text, lang)``; rows with a null in either are left out. All texts are
-    used, so that rare languages are learned from tables of any size. Raises where no row is left."""
+    used, so that rare languages are learned from tables of any size. Where no row is left, the model knows no language."""
     labelled = labelled.select("text", "lang").dropna()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +76,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
         both[codes.values.to_numpy()] = times.values.to_numpy()
         totals[lang.as_py()] = np.split(both, [1 << TRIGRAM_BITS])
     if not totals:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.empty((1 << TRIGRAM_BITS, 0)), np.empty((len(SCRIPTS), 0)))
     languages = sorted(totals, key=lambda lang: (-totals[lang][0].sum(), lang))
     trigrams, scripts = (np.stack([totals[lang][i] for lang in languages], axis=1) for i in (0, 1))
     share = trigrams / np.maximum(trigrams.sum(axis=0), 1)
@@ -91,10 +91,16 @@ def label_languages(documents: DataFrame, model: LanguageModel, switch_price: fl
     ``spans`` lists runs of words in one language (``lang, first_word, words``); words are runs of letters.
     ``lang_pred`` has most of the text's letters, by bytes, and ``score`` is its share of them. A text that
     is null or has no letters gets ``und``, 0 and no spans. A word in a script of no known language goes
-    with its neighbours; a text of only such words gets the language with most training text.
+    with its neighbours; a text of only such words gets the language with most training text. A model that
+    knows no language gives all texts ``und``.
     """
     has_letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     documents = documents.select("doc_id", "text", has_letters.alias("has_letters"))
+    spans = "array<struct<lang: string, first_word: long, words: long>>"
+    if not model.languages:
+        return documents.select(
+            "doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.array().cast(spans).alias("spans")
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
@@ -110,7 +116,7 @@ def label_languages(documents: DataFrame, model: LanguageModel, switch_price: fl
                 first = np.append(0, np.cumsum(counts))
                 labels = best_path(evidence, first, switch_price)
                 text = np.repeat(np.arange(len(counts)), counts)
-                letters = np.bincount(text * len(model.languages) + labels, sizes, len(counts) * len(model.languages))
+                letters = np.bincount(text * len(model.languages) + labels.astype(np.int64), sizes, len(counts) * len(model.languages))
                 letters = letters.reshape(len(counts), -1)
                 known = part.column("has_letters").to_numpy(zero_copy_only=False) & (counts > 0)
                 score = np.where(known, letters.max(axis=1) / np.maximum(letters.sum(axis=1), 1), 0.0)
@@ -137,7 +143,6 @@ def label_languages(documents: DataFrame, model: LanguageModel, switch_price: fl
                 )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    spans = "array<struct<lang: string, first_word: long, words: long>>"
     return documents.mapInArrow(run, f"doc_id {id_type}, lang_pred string, score double, spans {spans}")
 
 
@@ -190,10 +195,11 @@ def best_path(evidence: np.ndarray, first: np.ndarray, switch_price: float) -> n
     order = np.argsort(-counts, kind="stable")
     starts, counts = first[:-1][order], counts[order]
     active = np.searchsorted(-counts, -np.arange(1, counts[0] + 1 if len(counts) else 1), side="right")
-    languages = np.arange(evidence.shape[1], dtype=np.uint8)
-    came_from = np.empty(evidence.shape, dtype=np.uint8)
-    labels = np.empty(len(evidence), dtype=np.uint8)
-    last = np.zeros(len(counts), dtype=np.uint8)
+    number = np.min_scalar_type(evidence.shape[1])  # of a language: one byte where that is enough
+    languages = np.arange(evidence.shape[1], dtype=number)
+    came_from = np.empty(evidence.shape, dtype=number)
+    labels = np.empty(len(evidence), dtype=number)
+    last = np.zeros(len(counts), dtype=number)
     total = np.zeros((len(counts), evidence.shape[1]), dtype=np.float64)
     for step, size in enumerate(active):
         now = total[:size]

@@ -98,16 +98,19 @@ def _repetition(owner: np.ndarray, keys: np.ndarray, count: int) -> tuple[np.nda
 
 
 def fit(labelled: DataFrame, sample: int = 20_000) -> Trees:
-    """Grow trees on ``labelled (statistics, label)`` with labels 0 and 1; nulls are left out. At most about
-    ``sample`` rows are used, chosen by a hash of the statistics. Raises where no row is left."""
-    labelled = labelled.select("statistics", "label").dropna()
+    """Grow trees on ``labelled (doc_id, statistics, label)`` with labels 0 and 1; nulls are left out. At most about
+    ``sample`` rows are used, chosen by a hash of ``doc_id``. Without rows there are no trees, and all texts score 0.5."""
+    labelled = labelled.select("doc_id", "statistics", "label").dropna(subset=["statistics", "label"])
     share = sample / max(sample, labelled.count())
-    chosen = F.pmod(F.xxhash64("statistics"), F.lit(1_000_000)) < int(share * 1_000_000)
-    rows = labelled.where(chosen).orderBy("statistics", "label").toArrow()
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    rows = labelled.where(chosen).toArrow()
     if not rows.num_rows:
-        raise ValueError("no labelled text to learn quality from")
-    values = rows.column("statistics").combine_chunks().values.to_numpy().reshape(rows.num_rows, -1)
-    return grow(values, rows.column("label").to_numpy().astype(np.float64))
+        none = np.zeros((0, 2**DEPTH), dtype=int)
+        return Trees(np.zeros((len(STATISTICS), BINS - 1)), none[:, 1:], none[:, 1:], none.astype(float), 0.0)
+    lists = rows.column("statistics").combine_chunks()
+    values, labels = lists.flatten().to_numpy().reshape(rows.num_rows, -1), rows.column("label").to_numpy()
+    order = np.lexsort((labels, *values.T))  # rows arrive in any order, and sums depend on it
+    return grow(values[order], labels[order].astype(np.float64))
 
 
 def grow(values: np.ndarray, labels: np.ndarray) -> Trees:
@@ -177,7 +180,10 @@ def with_scores(measured: DataFrame, trees: Trees) -> DataFrame:
 
 
 def accepted(documents: DataFrame, trees: Trees, least_score: float) -> DataFrame:
-    """The rows of ``documents`` whose text scores ``least_score`` or more, with all their columns."""
+    """The rows of ``documents`` whose text scores ``least_score`` or more, with all their columns; all rows where
+    nothing was learned."""
+    if not len(trees.value):
+        return documents
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

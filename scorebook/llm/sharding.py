@@ -8,6 +8,7 @@ any of them can skip most files by their minimum and maximum.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from scorebook.operators.offsets import exclusive_prefix_sum
 from scorebook.settings import checkpoint
 
 #: Cells along each column: two to this power.
@@ -26,7 +28,7 @@ def hilbert_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, ties
     """``rows`` with ``shard`` (0 to ``shards - 1``) and ``slot`` (from 0, without gaps, along the curve).
 
     Sizes of shards differ by one row at most. ``dimensions`` are numeric or string columns; null comes
-    before all values, and strings are told apart by their first seven bytes. Rows of one cell are
+    before all values, and strings compare by their bytes. Rows of one cell are
     sorted by ``dimensions``, then ``ties``; equal ones lie in any order, and a cell of any size may
     be cut. An empty table gives an empty one. Existing columns ``shard`` and ``slot`` are replaced.
     """
@@ -44,19 +46,27 @@ def hilbert_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, ties
 
 def _cells(rows: DataFrame, dimensions: Sequence[str]) -> list[Column]:
     """For each column, how many of its 2**BITS - 1 quantiles lie below the value."""
-    values = [_number(rows, name) for name in dimensions]
     shares = [i / 2**BITS for i in range(1, 2**BITS)]
-    cuts = rows.agg(*[F.percentile_approx(value, shares, 1000).alias(f"_{i}") for i, value in enumerate(values)]).first()
-    below = lambda value, quantiles: sum((F.when(value > cut, 1).otherwise(0) for cut in quantiles or []), F.lit(0))
-    return [below(value, quantiles).cast("long") for value, quantiles in zip(values, cuts)]
-
-
-def _number(rows: DataFrame, name: str) -> Column:
-    """A number that sorts as the column does; a string's is that of its first seven bytes."""
-    if not isinstance(rows.schema[name].dataType, StringType):
-        return F.col(name)
-    leading = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-    return F.conv(leading, 16, 10).cast("long")
+    text = {name for name in dimensions if isinstance(rows.schema[name].dataType, StringType)}
+    numbers = [name for name in dimensions if name not in text]
+    cuts = {name: _text_quantiles(rows, name) for name in text}
+    if numbers:
+        found = rows.agg(*[F.percentile_approx(name, shares, 1000).alias(f"_{i}") for i, name in enumerate(numbers)]).first()
+        cuts |= {name: Counter(values or []) for name, values in zip(numbers, found)}
+    below = lambda name: sum((F.when(F.col(name) > cut, times).otherwise(0) for cut, times in cuts[name].items()), F.lit(0))
+    return [below(name).cast("long") for name in dimensions]
+
+
+def _text_quantiles(rows: DataFrame, name: str) -> dict[str, int]:
+    """The quantiles of a string column, and how many of them each value is. Values are counted first, and placed by
+    the counts of those before them; only the quantiles reach the driver."""
+    counts = rows.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("times"))
+    placed = exclusive_prefix_sum(counts, ["value"], "times", "before")
+    total = placed.agg(F.sum("times")).first()[0] or 1
+    cell = lambda place: F.floor(place * 2**BITS / total)
+    cuts = cell(F.col("before") + F.col("times")) - cell(F.col("before"))
+    found = placed.select("value", cuts.alias("cuts")).where("cuts > 0").collect()
+    return {row.value: row.cuts for row in found}
 
 
 def _ranked(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:

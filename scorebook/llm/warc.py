@@ -160,13 +160,15 @@ def _reached(candidates: DataFrame) -> DataFrame:
 def _mended(pieces: DataFrame, candidates: DataFrame, torn: DataFrame) -> DataFrame:
     """Records whose payload holds the magic line, with length and digest of the payload put together again."""
     torn = torn.drop("split", "place", "piece_bytes", "payload_digest")
-    parts = candidates.select("file", "split", "place", F.col("offset").alias("part"))
+    parts = candidates.select("file", F.col("offset").alias("part"))
     inside = checkpoint(torn.join(parts, "file").where("part >= offset AND part < offset + record_bytes"))
+    files = inside.select("file").distinct()
     if inside.count() <= BROADCAST_PIECES:  # else all pages would be shuffled for the few that are torn
-        inside = F.broadcast(inside)
-    texts = inside.join(pieces.select("file", "split", "place", "piece"), ["file", "split", "place"])
-    keys = [name for name in torn.columns]
-    whole = texts.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("part", "piece"))).alias("parts"))
+        inside, files = F.broadcast(inside), F.broadcast(files)
+    # The archives are read again, perhaps in other splits: only offsets are the same.
+    again = _with_offsets(pieces.join(files, "file", "left_semi"))
+    texts = inside.join(again.select("file", F.col("offset").alias("part"), "piece"), ["file", "part"])
+    whole = texts.groupBy(*torn.columns).agg(F.array_sort(F.collect_list(F.struct("part", "piece"))).alias("parts"))
     text = F.array_join("parts.piece", MAGIC).cast("binary")
     payload = F.substring(text, F.col("before_payload").cast("int") + 1, F.col("payload_bytes").cast("int"))
     return whole.withColumn("payload_digest", base32_sha1(payload)).drop("parts")
