@@ -2,6 +2,10 @@
 
 Each stage is a function of ``(spark, docs, data_dir)``: ``docs`` is what the stage before it kept, and
 ``data_dir`` holds the tables it consults. Every stage but the last returns the columns of ``docs``.
+
+``documents`` has ``doc_id`` and ``text``; other columns are kept, and ``n_chars`` is brought up to date. A null text
+counts as an empty one, rows that repeat are documents of their own, and an empty table gives an empty result. Without
+``labels`` no document is rejected, and without ``benchmark`` none counts as contaminated.
 """
 
 from __future__ import annotations
@@ -29,7 +33,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that occur more than once."""
     cut = passages.without_repeated_passages(docs)
-    return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
