@@ -162,8 +162,10 @@ def _mended(pieces: DataFrame, candidates: DataFrame, torn: DataFrame) -> DataFr
     torn = torn.drop("split", "place", "piece_bytes", "payload_digest")
     parts = candidates.select("file", F.col("offset").alias("part"))
     inside = checkpoint(torn.join(parts, "file").where("part >= offset AND part < offset + record_bytes"))
-    files = inside.select("file").distinct()
-    if inside.count() <= BROADCAST_PIECES:  # else all pages would be shuffled for the few that are torn
+    files, count = inside.select("file").distinct(), inside.count()
+    if not count:
+        return torn.sparkSession.createDataFrame([], torn.schema)
+    if count <= BROADCAST_PIECES:  # else all pages would be shuffled for the few that are torn
         inside, files = F.broadcast(inside), F.broadcast(files)
     # The archives are read again, perhaps in other splits: only offsets are the same.
     again = _with_offsets(pieces.join(files, "file", "left_semi"))
