@@ -144,17 +144,18 @@ def _with_offsets(pieces: DataFrame) -> DataFrame:
 
 
 def _reached(candidates: DataFrame) -> DataFrame:
-    """The candidates on the chain from offset 0 of their file. Each round doubles the length of jumps."""
-    jumps = checkpoint(candidates.where("record_bytes IS NOT NULL").select("file", "offset", (F.col("offset") + F.col("record_bytes")).alias("next")))
-    reached = jumps.where("offset = 0").select("file", "offset")
-    known = 0
-    while (count := reached.count()) > known:
-        known = count
-        ahead = reached.join(jumps, ["file", "offset"]).select("file", F.col("next").alias("offset"))
-        reached = checkpoint(reached.union(ahead).distinct())
+    """The candidates on the chain from offset 0 of their file. Each round doubles the length of jumps, and the records
+    reached so far jump to as many new ones."""
+    candidates = candidates.where("record_bytes > 0")
+    jumps = checkpoint(candidates.select("file", "offset", (F.col("offset") + F.col("record_bytes")).alias("next")))
+    reached, partitions = jumps.where("offset = 0").select("file", "offset"), int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while True:
+        ahead = checkpoint(reached.join(jumps, ["file", "offset"]).select("file", F.col("next").alias("offset")))
+        if ahead.isEmpty():
+            return candidates.join(reached, ["file", "offset"])
+        reached = reached.union(ahead).coalesce(partitions)
         second = jumps.select("file", F.col("offset").alias("next"), F.col("next").alias("after"))
         jumps = checkpoint(jumps.join(second, ["file", "next"]).select("file", "offset", F.col("after").alias("next")))
-    return candidates.where("record_bytes IS NOT NULL").join(reached, ["file", "offset"])
 
 
 def _mended(pieces: DataFrame, candidates: DataFrame, torn: DataFrame) -> DataFrame:
