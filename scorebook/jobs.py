@@ -18,8 +18,8 @@ from scorebook import fs, settings
 from scorebook.operators.forward_fill import forward_fill
 from scorebook.operators.frames import cast_columns, preview, rename_columns, split_column
 from scorebook.operators.pivot import observed_keys, pivot_first
-from scorebook.plans import build as build_plan
-from scorebook.plans import outcomes, players, quality, reissue, replay, reports, search, seasons, tables
+from scorebook.plans import audit, build as build_plan
+from scorebook.plans import outcomes, pitching, players, quality, reissue, replay, reports, search, seasons, tables
 from scorebook.plans.merge import PublishedPlays
 from scorebook.plans.upsert import PublishedTables
 from scorebook.plans.staging import STAGED_COLUMNS, orphan_records as orphan_plan, stage_records as stage_plan, tag_records
@@ -38,16 +38,26 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.event_lines(spark, data_dir)
 
 
-def _staged(spark: SparkSession, data_dir: str, tags: tuple[str, ...] | None = None) -> DataFrame:
-    return stage_plan(_lines(spark, data_dir), lenient=True, tags=tags)
+def _staged(
+    spark: SparkSession, data_dir: str, tags: tuple[str, ...] | None = None, mentioning: str | None = None
+) -> DataFrame:
+    return stage_plan(_lines(spark, data_dir), lenient=True, tags=tags, mentioning=mentioning)
 
 
-#: Record types that each table is made of; the others may come from any record.
+def _staged_for(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """The staged records that some of the seven tables are made of."""
+    tags = tuple(tag for name in names for tag in TABLE_TAGS[name])
+    mark = tables.UMPIRE_CHANGE_MARK if "umpire_change_events" in names else None
+    return _staged(spark, data_dir, tags, mark)
+
+
+#: Record types that each table is made of; umpire changes come from any record that mentions one.
 TABLE_TAGS = {
     "game_events": ("play",),
     "game_info": ("info",),
     "game_data": ("data",),
     "game_rosters": ("start", "sub"),
+    "umpire_change_events": (),
     "comments": ("com",),
     "adjustments": ("badj", "padj", "ladj", "radj", "presadj"),
 }
@@ -57,17 +67,11 @@ REPORTED_INFO = (
 )
 
 
-def _tags(names: tuple[str, ...]) -> tuple[str, ...] | None:
-    if not all(name in TABLE_TAGS for name in names):
-        return None
-    return tuple(tag for name in names for tag in TABLE_TAGS[name])
-
-
 class _Tables:
     """Some of the seven tables, over one staging of the records they are made of."""
 
     def __init__(self, spark: SparkSession, data_dir: str, names: tuple[str, ...]):
-        self._staged = settings.checkpoint(_staged(spark, data_dir, _tags(names)))
+        self._staged = settings.checkpoint(_staged_for(spark, data_dir, *names))
         self._names = names
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -105,7 +109,7 @@ def stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    staged = _staged(spark, data_dir, _tags((name,)))
+    staged = _staged_for(spark, data_dir, name)
     if name == "game_info":  # its keys are looked up first
         staged = settings.checkpoint(staged)
     return _publish(spark, tables.TABLE_BUILDERS[name](staged), name)
@@ -191,6 +195,44 @@ def run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.run_expectancy(replay.replay(replay.plays_by_game(_replayable(spark, data_dir))))
 
 
+def event_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each kind of play is worth in runs."""
+    return replay.event_run_values(replay.replay(replay.plays_by_game(_replayable(spark, data_dir))))
+
+
+def line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, hits and runners left on base of each side, inning by inning."""
+    return replay.line_scores(*_season_results(spark, data_dir))
+
+
+def _with_rosters(spark: SparkSession, data_dir: str, *more_tags: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Staged records, and the plays by game, rosters and game facts among them."""
+    staged = _replayable(spark, data_dir, "info", "start", "sub", *more_tags)
+    return staged, replay.plays_by_game(staged), tables.game_rosters(staged), tables.game_info(staged, REPORTED_INFO)
+
+
+def season_pitching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pitching line of every player and season."""
+    staged, plays, rosters, info = _with_rosters(spark, data_dir, "data")
+    pitchers = reports.pitcher_at_each_play(tables.game_events(staged), rosters, keep=("record_id",))
+    return pitching.season_pitching(replay.replay(plays), pitchers, pitching.earned_runs(staged), info)
+
+
+def pitcher_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pitches and days of rest for every pitcher's game."""
+    staged, plays, rosters, info = _with_rosters(spark, data_dir)
+    pitchers = reports.pitcher_at_each_play(tables.game_events(staged), rosters, keep=("record_id",))
+    return pitching.pitcher_workload(plays, pitchers, info)
+
+
+def game_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games whose records contradict each other, written beside the tables as ``game_audit``."""
+    staged, plays, rosters, info = _with_rosters(spark, data_dir, "data")
+    lineups = reports.lineup_at_each_play(tables.game_events(staged), rosters, keep=("record_id",))
+    replayed = settings.checkpoint(replay.replay(plays))
+    return _publish(spark, audit.game_audit(replayed, lineups, rosters, pitching.earned_runs(staged), info), "game_audit")
+
+
 def win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home team's chance to win, for each inning, side, number of outs, occupied bases and lead."""
     return seasons.win_probability(settings.checkpoint(replay.replay(replay.plays_by_game(_replayable(spark, data_dir)))))
@@ -338,6 +380,11 @@ def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reissue.record_changes(_lines(spark, data_dir), landed.file_reissues(spark, data_dir))
 
 
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every file version with the time it was in force, written as ``record_history``."""
+    return _publish(spark, reissue.record_history(_lines(spark, data_dir), landed.file_reissues(spark, data_dir)), "record_history")
+
+
 # ------------------------------------------------------------------ streaming
 
 
@@ -543,7 +590,7 @@ def umpire_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def umpire_changes_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.umpire_changes_by_position(tables.umpire_change_events(_staged(spark, data_dir)))
+    return reports.umpire_changes_by_position(tables.umpire_change_events(_staged_for(spark, data_dir, "umpire_change_events")))
 
 
 def earned_runs_by_pitcher_season(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ small enough, else it is a shuffle join whose skewed partitions adaptive executi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.plans.staging import STAGED_RECORDS_SQL, tag_records
@@ -62,6 +62,33 @@ def record_changes(lines: DataFrame, reissues: DataFrame) -> DataFrame:
     return counted.where("copies_before <> copies_after")
 
 
+def record_history(lines: DataFrame, reissues: DataFrame) -> DataFrame:
+    """Every record of every version of the files, with the time it was in force: ``source_file, game_id, line,
+    event_type, copies, valid_from, valid_to``. A record that successive versions hold equally often is one row.
+
+    The rows with ``valid_from <= t`` and ``valid_to`` NULL or later than ``t``, each taken ``copies`` times, are the
+    records as they were at time ``t``, whenever the versions arrived."""
+    every = lines.select(*LINE_COLUMNS).unionByName(reissues.select(*LINE_COLUMNS))
+    in_file = Window.partitionBy("source_file").orderBy("file_modified")
+    versions = every.select("source_file", "file_modified").distinct().select(
+        F.struct("source_file", "file_modified").alias("version"),
+        F.row_number().over(in_file).alias("number"),
+        F.lead("file_modified").over(in_file).alias("replaced"),
+    )
+    # each version is staged as a file of its own
+    apart = every.select(F.struct("source_file", "file_modified").alias("source_file"), "line_no", "line")
+    records = tag_records(apart, with_line=True).withColumnRenamed("source_file", "version")
+    record = [F.col("version.source_file"), F.col("game_id"), F.col("line"), F.col("event_type")]
+    held = records.groupBy("version", *record[1:]).agg(F.count("*").alias("copies")).join(versions, "version")
+    # numbers of successive versions rise as row numbers do
+    alike = Window.partitionBy(*record, "copies").orderBy("number")
+    runs = held.select(*record, "copies", "version.file_modified", "number", "replaced",
+                       (F.col("number") - F.row_number().over(alike)).alias("run"))
+    return runs.groupBy("source_file", "game_id", "line", "event_type", "copies", "run").agg(
+        F.min("file_modified").alias("valid_from"), F.max_by("replaced", "number").alias("valid_to")
+    ).drop("run")
+
+
 def reissued_files(lines: DataFrame, reissues: DataFrame) -> DataFrame:
     """One row per re-issued file: versions received (the original landing included), the
     original and newest modification times, whether a re-issue replaces the original, and

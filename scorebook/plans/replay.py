@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from scorebook.operators.forward_fill import forward_fill
 from scorebook.plans.outcomes import play_outcomes
 from scorebook.plans.tables import game_events
+from scorebook.settings import checkpoint
 
 HOME = 4
 BASES = {"1": 1, "2": 2, "3": 3, "H": HOME}
 STATE_COLUMNS = ["outs", "runner1", "runner2", "runner3", "visitor_score", "home_score"]
+#: What run expectancy depends on.
+STATE = ("outs", "on_first", "on_second", "on_third")
 REPLAYED_SCHEMA = (
     "source_file string, line_no long, game_id string, game_copy int, inning smallint, is_home_team boolean, "
     "outs int, runner1 string, runner2 string, runner3 string, visitor_score int, home_score int, "
-    "event string, half_inning int, runs int"
+    "event string, record_id long, half_inning int, runs int, outs_made int"
 )
 
 HITS = {"S": 1, "D": 2, "DGR": 2, "T": 3, "H": 4, "HR": 4}
@@ -32,11 +35,11 @@ NO_AT_BAT = (*WALKS, "HP", "C")
 PLATE_APPEARANCES = (*HITS, *NO_AT_BAT, "K", "E", "FC", "OUT")
 
 
-def plays_by_game(staged: DataFrame) -> DataFrame:
-    """``game_events`` with ``source_file, line_no, game_start`` (the ``record_id`` of the game's ``id`` record) and
-    ``game_copy``, which numbers the ``id`` records of one ``game_id``. Plays without a game are left out.
-    ``staged`` must hold the ``id`` and ``play`` records."""
-    records = staged.where(F.col("event_type").isin("id", "play") & F.col("game_id").isNotNull())
+def in_games(staged: DataFrame, event_type: str) -> DataFrame:
+    """Staged records of one type with ``game_start`` (the ``record_id`` of their game's ``id`` record) and
+    ``game_copy``, which numbers the ``id`` records of one ``game_id``. Records without a game are left out, those of
+    type ``id`` stay. ``staged`` must hold both types."""
+    records = staged.where(F.col("event_type").isin("id", event_type) & F.col("game_id").isNotNull())
     is_start = F.col("event_type") == "id"
     filled = forward_fill(
         records,
@@ -49,7 +52,13 @@ def plays_by_game(staged: DataFrame) -> DataFrame:
     )
     copy = F.row_number().over(Window.partitionBy("game_id").orderBy("record_id"))
     copies = records.where(is_start).select(F.col("record_id").alias("game_start"), copy.alias("game_copy"))
-    return game_events(filled, keep=("source_file", "line_no", "game_start")).join(copies, "game_start")
+    return filled.join(copies, "game_start")
+
+
+def plays_by_game(staged: DataFrame) -> DataFrame:
+    """``game_events`` with ``source_file, line_no`` and their game's ``game_start`` and ``game_copy``, see
+    ``in_games``."""
+    return game_events(in_games(staged, "play"), keep=("source_file", "line_no", "game_start", "game_copy"))
 
 
 def advance(bases: dict[int, str], start: int, to: int) -> int:
@@ -99,29 +108,31 @@ def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             if row["game_start"] != current:
                 current, game = row["game_start"], Game()
-            runs, half_inning = 0, None
+            runs, outs_made, half_inning = 0, 0, None
             if row["inning"] is not None and row["is_home_team"] is not None:
                 moves = (row["runner3_to"], row["runner2_to"], row["runner1_to"], row["batter_to"])
+                before = (game.half_inning, game.outs)
                 runs = game.play((row["inning"], row["is_home_team"]), row["player_id"] or "", moves)
                 half_inning = game.half_inning
-            states.append((game.outs, *map(game.bases.get, (1, 2, 3)), *game.score, half_inning, runs))
-        outs, first, second, third, visitor, home, half_innings, runs = zip(*states) if states else [()] * 8
+                outs_made = game.outs - (before[1] if before[0] == half_inning else 0)
+            states.append((game.outs, *map(game.bases.get, (1, 2, 3)), *game.score, half_inning, runs, outs_made))
+        outs, first, second, third, visitor, home, *others = zip(*states) if states else [()] * 9
         kept = [batch.column(name) for name in ("source_file", "line_no", "game_id", "game_copy", "inning", "is_home_team")]
-        numbers = [pa.array(values, pa.int32()) for values in (outs, visitor, home, half_innings, runs)]
+        numbers = [pa.array(values, pa.int32()) for values in (outs, visitor, home, *others)]
         runners = [pa.array(values, pa.string()) for values in (first, second, third)]
         yield pa.RecordBatch.from_arrays(
-            [*kept, numbers[0], *runners, *numbers[1:3], batch.column("event"), *numbers[3:]],
+            [*kept, numbers[0], *runners, *numbers[1:3], batch.column("event"), batch.column("record_id"), *numbers[3:]],
             names=[field.split()[0] for field in REPLAYED_SCHEMA.split(", ")],
         )
 
 
 def replay(plays: DataFrame) -> DataFrame:
     """One row for each of ``plays`` (from ``plays_by_game``): the state of the game after it, its ``event``, the
-    ``half_inning`` it belongs to (numbered within the game) and the ``runs`` scored on it.
+    ``half_inning`` it belongs to (numbered within the game), and the ``runs`` and ``outs_made`` on it.
 
     Outs and bases clear where the inning or the batting side changes. A play without either is skipped: it shows
     the state before it and has no half-inning. Runners are the ids of the batters who reached, '' where unknown."""
-    decoded = play_outcomes(plays, keep=("game_start", "game_copy", "inning", "is_home_team"))
+    decoded = play_outcomes(plays, keep=("record_id", "game_start", "game_copy", "inning", "is_home_team"))
     ordered = decoded.repartition("game_start").sortWithinPartitions("game_start", "line_no")
     return ordered.mapInArrow(_replay, REPLAYED_SCHEMA)
 
@@ -132,7 +143,7 @@ def game_states(replayed: DataFrame) -> DataFrame:
     )
 
 
-def _seasons(game_info: DataFrame, *columns: str) -> DataFrame:
+def seasons_of(game_info: DataFrame, *columns: str) -> DataFrame:
     return game_info.select("game_id", F.year("date").alias("season"), *columns).where("season IS NOT NULL")
 
 
@@ -143,7 +154,7 @@ def season_games(replayed: DataFrame, game_info: DataFrame, *columns: str) -> Da
     finals = replayed.where("game_copy = 1").groupBy("game_id").agg(
         F.max("visitor_score").alias("visitor"), F.max("home_score").alias("home")
     )
-    games = finals.join(_seasons(game_info, "hometeam", "visteam", *columns), "game_id")
+    games = finals.join(seasons_of(game_info, "hometeam", "visteam", *columns), "game_id")
     return games.where("hometeam IS NOT NULL AND visteam IS NOT NULL")
 
 
@@ -195,7 +206,7 @@ def season_batting(plays: DataFrame, game_info: DataFrame) -> DataFrame:
         F.count_if(event == "K").alias("strikeouts"),
     )
     totals = [F.sum(name).alias(name) for name in by_game.columns[2:]]
-    lines = by_game.join(_seasons(game_info), "game_id").groupBy("player_id", "season").agg(F.count("*").alias("games"), *totals)
+    lines = by_game.join(seasons_of(game_info), "game_id").groupBy("player_id", "season").agg(F.count("*").alias("games"), *totals)
     all_bases = F.col("hits") + F.col("doubles") + 2 * F.col("triples") + 3 * F.col("home_runs")
     return lines.withColumns(
         {
@@ -207,24 +218,70 @@ def season_batting(plays: DataFrame, game_info: DataFrame) -> DataFrame:
 
 def plays_before(replayed: DataFrame) -> DataFrame:
     """Each play with what holds before it: ``outs, on_first, on_second, on_third`` and ``home_lead``, the home team's
-    lead. ``to_come`` is the runs from the play to the end of its half-inning. A game held twice counts once."""
+    lead. ``to_come`` is the runs from the play to the end of its half-inning, and ``after`` the outs and occupied bases
+    once it is over, NULL for the last play of a half-inning. A game held twice counts once."""
     half = Window.partitionBy("game_id", "half_inning").orderBy("line_no")
     gained = F.when(F.col("is_home_team"), F.col("runs")).otherwise(-F.col("runs"))
+    bases = [F.col(f"runner{n}").isNotNull().alias(base) for n, base in enumerate(STATE[1:], start=1)]
     return replayed.where("game_copy = 1 AND half_inning IS NOT NULL").select(
-        "game_id", "line_no", "inning", "is_home_team", "event",
+        "game_id", "line_no", "inning", "is_home_team", "event", "runs",
+        F.when(F.lead("line_no").over(half).isNotNull(), F.struct("outs", *bases)).alias("after"),
         F.lag("outs", 1, 0).over(half).alias("outs"),
         *[F.lag(F.col(f"runner{n}").isNotNull(), 1, False).over(half).alias(base)
-          for n, base in enumerate(("on_first", "on_second", "on_third"), start=1)],
+          for n, base in enumerate(STATE[1:], start=1)],
         (F.col("home_score") - F.col("visitor_score") - gained).alias("home_lead"),
         F.sum("runs").over(half.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("to_come"),
     )
 
 
+def _counted_plays(replayed: DataFrame) -> DataFrame:
+    """Plays that run expectancy averages: known ones with action, before the third out."""
+    return plays_before(replayed).where("event <> 'NP' AND outs < 3")
+
+
 def run_expectancy(replayed: DataFrame) -> DataFrame:
     """Average runs from a play to the end of its half-inning, by the outs and occupied bases before the play.
     Unknown plays, those without action and those after the third out are not averaged; runs on them count for
     earlier plays. A game held twice counts once."""
-    counted = plays_before(replayed).where("event <> 'NP' AND outs < 3")
-    return counted.groupBy("outs", "on_first", "on_second", "on_third").agg(
+    return _counted_plays(replayed).groupBy(*STATE).agg(
         F.count("*").alias("plays"), F.avg("to_come").alias("expected_runs")
     )
+
+
+def event_run_values(replayed: DataFrame) -> DataFrame:
+    """What each kind of play is worth: the runs scored on it and the change in run expectancy, on average. Nothing is
+    expected after the third out or the last play of a half-inning, or in a situation that no play began in."""
+    # Few kinds of play and at most 24 situations: what follows the grouping is small.
+    changes = checkpoint(
+        _counted_plays(replayed).groupBy("event", F.struct(*STATE).alias("before"), "after").agg(
+            F.count("*").alias("plays"), F.sum("runs").alias("runs"), F.sum("to_come").alias("to_come")
+        )
+    )
+    worth = changes.groupBy("before").agg((F.sum("to_come") / F.sum("plays")).alias("expected"))
+    before = worth.withColumnRenamed("expected", "expected_before")
+    after = worth.select(F.col("before").alias("after"), F.col("expected").alias("expected_after"))
+    change = F.coalesce("expected_after", F.lit(0.0)) - F.col("expected_before")
+    return changes.join(before, "before").join(after, "after", "left").groupBy("event").agg(
+        F.sum("plays").alias("plays"),
+        (F.sum(F.col("plays") * change + F.col("runs")) / F.sum("plays")).alias("run_value"),
+    )
+
+
+def line_scores(replayed: DataFrame, game_info: DataFrame) -> DataFrame:
+    """Runs, hits and runners left on base of each side, by inning. Half-innings that come in several stretches are
+    added up. A game held twice counts once."""
+    occupied = sum(F.col(f"runner{base}").isNotNull().cast("int") for base in (1, 2, 3))
+    stretches = replayed.where("game_copy = 1 AND half_inning IS NOT NULL").groupBy(
+        "game_id", "inning", "is_home_team", "half_inning"
+    ).agg(
+        F.sum("runs").alias("runs"),
+        F.count_if(F.col("event").isin(*HITS)).alias("hits"),
+        F.max_by(occupied, "line_no").alias("left_on_base"),
+    )
+    innings = stretches.groupBy("game_id", "inning", "is_home_team").agg(
+        *[F.sum(name).alias(name) for name in ("runs", "hits", "left_on_base")]
+    )
+    team = F.when(F.col("is_home_team"), F.col("hometeam")).otherwise(F.col("visteam")).alias("team")
+    return innings.join(game_info.select("game_id", "hometeam", "visteam"), "game_id", "left").select(
+        "game_id", "inning", "is_home_team", team, "runs", "hits", "left_on_base"
+    )

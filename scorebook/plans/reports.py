@@ -352,9 +352,9 @@ def _side_sequences(game_events: DataFrame, rosters: DataFrame, play_side: Colum
     return plays.unionByName(roster_rows)
 
 
-def lineup_at_each_play(game_events: DataFrame, game_rosters: DataFrame) -> DataFrame:
+def lineup_at_each_play(game_events: DataFrame, game_rosters: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The batting side's lineup in force at each play: slot k holds the latest roster row of
-    that side with batting order k before the play."""
+    that side with batting order k before the play. ``keep`` may name ``record_id``, to carry it in front."""
     seq = _side_sequences(game_events, game_rosters, F.col("is_home_team"))
     fills = [
         Fill(f"_slot{k}", (~F.col("_is_play")) & (F.col("batting_order") == k), F.col("player_id"))
@@ -364,20 +364,23 @@ def lineup_at_each_play(game_events: DataFrame, game_rosters: DataFrame) -> Data
         seq, partition_cols=["game_id", "_side"], order_col="record_id", fills=fills, distinct_positions=True
     )
     lineup = F.array(*[F.col(f"_slot{k}") for k in range(1, LINEUP_SLOTS + 1)])
-    plays = filled.where(F.col("_is_play")).select("game_id", "inning", "is_home_team", "player_id", lineup.alias("lineup"))
+    plays = filled.where(F.col("_is_play")).select(
+        *keep, "game_id", "inning", "is_home_team", "player_id", lineup.alias("lineup")
+    )
     in_lineup = F.coalesce(F.exists("lineup", lambda x: x == F.col("player_id")), F.lit(False))
     return plays.withColumn("in_lineup", in_lineup)
 
 
-def pitcher_at_each_play(game_events: DataFrame, game_rosters: DataFrame) -> DataFrame:
-    """The fielding side's pitcher at each play: its latest roster row at position 1."""
+def pitcher_at_each_play(game_events: DataFrame, game_rosters: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The fielding side's pitcher at each play: its latest roster row at position 1. ``keep`` may name
+    ``record_id``, to carry it in front."""
     seq = _side_sequences(game_events, game_rosters, ~F.col("is_home_team"))
     fills = [Fill("pitcher", (~F.col("_is_play")) & (F.col("fielding_position") == 1), F.col("player_id"))]
     filled = forward_fill_many(
         seq, partition_cols=["game_id", "_side"], order_col="record_id", fills=fills, distinct_positions=True
     )
     return filled.where(F.col("_is_play")).select(
-        "game_id", "inning", "is_home_team", F.col("player_id").alias("batter"), "pitcher"
+        *keep, "game_id", "inning", "is_home_team", F.col("player_id").alias("batter"), "pitcher"
     )
 
 

@@ -78,7 +78,11 @@ def _with_file_offsets(carry: DataFrame) -> DataFrame:
 
 
 def tag_records(
-    lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, tags: Collection[str] | None = None, with_line: bool = False
+    lines: DataFrame,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    tags: Collection[str] | None = None,
+    with_line: bool = False,
+    mentioning: str | None = None,
 ) -> DataFrame:
     """All staged columns (game_id NULL where there is no game) plus ``field_count`` and
     ``has_id_above`` (whether any ``id`` record is at or above the line in its file), and the record's
@@ -87,10 +91,14 @@ def tag_records(
     Only ``id`` lines are tokenized before the shuffle (to carry their game id); every other
     line travels as text and is parsed after it, so parsing is spread over all shuffle
     partitions however the input files are split. With ``tags``, only records of those types come
-    back, and other lines are dropped before the shuffle."""
+    back, and those with ``mentioning`` in their second field; other lines are dropped before the shuffle."""
     texts = kept_lines(lines)
     head = csv_record(F.col("_text"), ["tag", "game"])
     is_header = F.when(F.col("_text").rlike(_HEADER_CANDIDATE), head["tag"] == F.lit("id")).otherwise(F.lit(False))
+    keep = None if tags is None else F.col("_text").rlike(f'^"?({"|".join(map(re.escape, tags))})') & F.lit(bool(tags))
+    if tags is not None and mentioning:
+        # quotes may stand anywhere in the text of a field
+        keep = keep | F.translate("_text", '"', "").contains(mentioning)
     filled = forward_fill(
         texts,
         partition_cols=["source_file"],
@@ -104,7 +112,7 @@ def tag_records(
         carry_transform=_with_file_offsets,
         drop_repeats=True,
         distinct_positions=True,
-        keep=None if tags is None else F.col("_text").rlike(f'^"?({"|".join(map(re.escape, tags))})'),
+        keep=keep,
     )
     record_id = F.col("_file_offset") + (F.col("line_no") - F.col("_file_first"))
     numbered = filled.select(
@@ -112,7 +120,8 @@ def tag_records(
     )
     parsed = parse_text(numbered.withColumn("line", F.col("_text")) if with_line else numbered)
     if tags is not None:
-        parsed = parsed.where(F.col("event_type").isin(*tags))
+        mentioned = F.coalesce(F.col("col2").contains(mentioning), F.lit(False)) if mentioning else F.lit(False)
+        parsed = parsed.where(F.col("event_type").isin(*tags) | mentioned)
     return parsed.select(
         "source_file",
         "line_no",
@@ -139,11 +148,15 @@ def require_game(tagged: DataFrame) -> DataFrame:
 
 
 def stage_records(
-    lines: DataFrame, lenient: bool = False, block_size: int = DEFAULT_BLOCK_SIZE, tags: Collection[str] | None = None
+    lines: DataFrame,
+    lenient: bool = False,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    tags: Collection[str] | None = None,
+    mentioning: str | None = None,
 ) -> DataFrame:
     """The staging table: ``source_file, line_no, event_type, col2..col7, game_id, record_id``, of all records
-    or those of the given ``tags``."""
-    tagged = tag_records(lines, block_size=block_size, tags=tags)
+    or those that ``tags`` and ``mentioning`` select, see ``tag_records``."""
+    tagged = tag_records(lines, block_size=block_size, tags=tags, mentioning=mentioning)
     if not lenient:
         tagged = require_game(tagged)
     return tagged.select(*STAGED_COLUMNS)
