@@ -26,6 +26,7 @@ from scorebook.plans.staging import STAGED_COLUMNS, orphan_records as orphan_pla
 from scorebook.sinks import jdbc
 from scorebook.sinks.publish import register_view, write_parquet
 from scorebook.sources import archives, landed
+from scorebook.streaming.game_spans import follow_game_spans
 from scorebook.streaming.incremental import IncrementalStaging, NewestVersions, line_stream, run_until_caught_up
 
 PREVIEW_ROWS = 20
@@ -420,6 +421,12 @@ def stream_game_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_staging_stream(spark, data_dir, "game_info", game_facts=True).game_info()
 
 
+def stream_game_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of each file belong to which game; late ``id`` lines send corrections only."""
+    state = _stream_state(spark, "game_spans", data_dir)
+    return follow_game_spans(spark, data_dir, "event_lines*.parquet", state)
+
+
 def stream_reissue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest version of every file as originals and re-issues arrive in any order."""
     state = _stream_state(spark, "reissue_upsert", data_dir)

@@ -21,7 +21,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.csv_fields import csv_record, csv_tokens, has_visible_char, strip_line_terminator
@@ -48,6 +48,13 @@ def kept_lines(lines: DataFrame) -> DataFrame:
     return placed.select("source_file", "line_no", text.alias("_text")).where(has_visible_char(F.col("_text")))
 
 
+def game_header(text: Column) -> tuple[Column, Column]:
+    """Whether a line is an ``id`` record, and the game it names (NULL where it names none)."""
+    head = csv_record(text, ["tag", "game"])
+    is_header = F.when(text.rlike(_HEADER_CANDIDATE), head["tag"] == F.lit("id")).otherwise(F.lit(False))
+    return is_header, F.when(is_header, F.nullif(head["game"], F.lit("")))
+
+
 def parse_text(df: DataFrame) -> DataFrame:
     """Replace ``_text`` by the seven-string record and ``field_count`` (the number of CSV
     fields before later ones are dropped; only computed when a consumer uses it)."""
@@ -93,8 +100,7 @@ def tag_records(
     partitions however the input files are split. With ``tags``, only records of those types come
     back, and those with ``mentioning`` in their second field; other lines are dropped before the shuffle."""
     texts = kept_lines(lines)
-    head = csv_record(F.col("_text"), ["tag", "game"])
-    is_header = F.when(F.col("_text").rlike(_HEADER_CANDIDATE), head["tag"] == F.lit("id")).otherwise(F.lit(False))
+    is_header, game = game_header(F.col("_text"))
     keep = None if tags is None else F.col("_text").rlike(f'^"?({"|".join(map(re.escape, tags))})') & F.lit(bool(tags))
     if tags is not None and mentioning:
         # quotes may stand anywhere in the text of a field
@@ -104,7 +110,7 @@ def tag_records(
         partition_cols=["source_file"],
         order_col="line_no",
         is_header=is_header,
-        value=F.when(is_header, F.nullif(head["game"], F.lit(""))),
+        value=game,
         out_col="game_id",
         found_col="has_id_above",
         block_size=block_size,

@@ -3,11 +3,14 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from scorebook.plans.reissue import newest_versions
 from scorebook.plans.staging import stage_records
 from scorebook.plans.tables import game_info
 from scorebook.sources import landed
+from scorebook.streaming import game_spans
+from scorebook.streaming.game_spans import follow_game_spans
 from scorebook.streaming.incremental import IncrementalStaging, NewestVersions, line_stream, run_until_caught_up
 
 
@@ -72,3 +75,42 @@ def test_newest_versions_stream(spark, data_root, scratch_dir):
         landed.read_table(spark, data_root, "odd/event_lines"), landed.read_table(spark, data_root, "odd/file_reissues")
     )
     assert _same(newest.lines(), expected)
+
+
+def test_late_id_lines_only_correct_the_spans_around_them(spark, scratch_dir):
+    state = os.path.join(scratch_dir, "state")
+
+    def land(number, *lines):
+        frame = spark.createDataFrame(lines, "source_file string, line_no long, line string")
+        landing = f"{scratch_dir}/event_lines_{number}.parquet"
+        frame.withColumn("file_modified", F.lit("2020-01-01").cast("timestamp")).coalesce(1).write.parquet(landing)
+        seen = changes()
+        spans = follow_game_spans(spark, scratch_dir, "event_lines*.parquet", state)
+        found = {tuple(row) for row in spans.collect()}
+        return found, changes() - seen
+
+    def changes():
+        folder = f"{state}/changes"
+        return {tuple(row) for row in spark.read.parquet(folder).collect()} if os.path.exists(folder) else set()
+
+    far = 5 * game_spans.LINES_PER_BLOCK  # several blocks below the first game
+    found, _ = land(0, ("a", 1, "id,G1"), ("a", 2, "play,1,0,p,00,,K"), ("a", far, "id,G9\r"), ("b", 7, '"id",""'))
+    assert found == {("a", 1, far - 1, "G1"), ("a", far, None, "G9"), ("b", 7, None, None)}
+    found, sent = land(1, ("a", 40, "id,G2"), ("a", far, "id,G9\r"), ("a", 41, "idle,G3"), ("a", 50, None))
+    assert found == {("a", 1, 39, "G1"), ("a", 40, far - 1, "G2"), ("a", far, None, "G9"), ("b", 7, None, None)}
+    assert sent == {("a", 1, 39, "G1"), ("a", 40, far - 1, "G2")}
+    assert land(2, ("a", 60, "com,late"))[1] == set()
+
+
+def test_spans_equal_the_batch_staging(spark, data_root, scratch_dir):
+    _write_shuffled(f"{data_root}/odd/event_lines.parquet", scratch_dir, "event_lines", 4, seed=5)
+    spans = follow_game_spans(spark, scratch_dir, "event_lines*.parquet", f"{scratch_dir}/state", 1)
+    batch = stage_records(landed.read_table(spark, data_root, "odd/event_lines"), lenient=True)
+    spans = spans.withColumnsRenamed({"source_file": "file", "game_id": "game"})
+    inside = (F.col("source_file") == F.col("file")) & F.col("line_no").between(
+        F.col("first_line"), F.coalesce("last_line", F.lit(2**62))
+    )
+    tagged = batch.join(spans, inside, "left")
+    assert tagged.count() == batch.count()
+    assert tagged.where("game_id IS NOT NULL").count() > 0
+    assert tagged.where("NOT game_id <=> game").isEmpty()
