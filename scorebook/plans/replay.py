@@ -1,15 +1,14 @@
 """Replay games play by play: outs, runners and score after every play, and what follows from them.
 
-Plays keep their line order within a game, so each game is replayed as one sorted stream. Only the state of
-the game at hand is in memory, however many plays a partition holds.
+Outs and bases clear with every half-inning, so half-innings are played on their own and scores are running sums of
+their runs. What a move does to the runners is looked up in a table of all situations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.operators.forward_fill import forward_fill
@@ -19,14 +18,11 @@ from scorebook.settings import checkpoint
 
 HOME = 4
 BASES = {"1": 1, "2": 2, "3": 3, "H": HOME}
+#: Where a move may lead; '' moves nobody.
+MOVES = ("", *BASES, "X")
 STATE_COLUMNS = ["outs", "runner1", "runner2", "runner3", "visitor_score", "home_score"]
 #: What run expectancy depends on.
 STATE = ("outs", "on_first", "on_second", "on_third")
-REPLAYED_SCHEMA = (
-    "source_file string, line_no long, game_id string, game_copy int, inning smallint, is_home_team boolean, "
-    "outs int, runner1 string, runner2 string, runner3 string, visitor_score int, home_score int, "
-    "event string, record_id long, half_inning int, runs int, outs_made int"
-)
 
 HITS = {"S": 1, "D": 2, "DGR": 2, "T": 3, "H": 4, "HR": 4}
 WALKS = ("W", "I", "IW")
@@ -74,67 +70,118 @@ def advance(bases: dict[int, str], start: int, to: int) -> int:
     return sum(base >= HOME for base in moved)
 
 
-class Game:
-    """The state of one game."""
-
-    def __init__(self) -> None:
-        self.side: tuple[int, bool] | None = None
-        self.half_inning, self.outs, self.bases, self.score = 0, 0, {}, [0, 0]
-
-    def play(self, side: tuple[int, bool], batter: str, moves: tuple[str | None, ...]) -> int:
-        """Apply the moves of the runners on third, second and first and of the batter, in this order."""
-        if side != self.side:
-            self.side, self.outs, self.bases = side, 0, {}
-            self.half_inning += 1
-        self.bases[0] = batter
-        runs = 0
-        for start, to in zip((3, 2, 1, 0), moves):
-            if to is None or start not in self.bases:
-                continue
-            if to == "X":
-                del self.bases[start]
-                self.outs += 1
-            elif BASES[to] > start:
-                runs += advance(self.bases, start, BASES[to])
-        self.bases.pop(0, None)
-        self.score[side[1]] += runs
-        return runs
-
-
-def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, game = None, Game()
-    for batch in batches:
-        states = []
-        for row in batch.to_pylist():
-            if row["game_start"] != current:
-                current, game = row["game_start"], Game()
-            runs, outs_made, half_inning = 0, 0, None
-            if row["inning"] is not None and row["is_home_team"] is not None:
-                moves = (row["runner3_to"], row["runner2_to"], row["runner1_to"], row["batter_to"])
-                before = (game.half_inning, game.outs)
-                runs = game.play((row["inning"], row["is_home_team"]), row["player_id"] or "", moves)
-                half_inning = game.half_inning
-                outs_made = game.outs - (before[1] if before[0] == half_inning else 0)
-            states.append((game.outs, *map(game.bases.get, (1, 2, 3)), *game.score, half_inning, runs, outs_made))
-        outs, first, second, third, visitor, home, *others = zip(*states) if states else [()] * 9
-        kept = [batch.column(name) for name in ("source_file", "line_no", "game_id", "game_copy", "inning", "is_home_team")]
-        numbers = [pa.array(values, pa.int32()) for values in (outs, visitor, home, *others)]
-        runners = [pa.array(values, pa.string()) for values in (first, second, third)]
-        yield pa.RecordBatch.from_arrays(
-            [*kept, numbers[0], *runners, *numbers[1:3], batch.column("event"), batch.column("record_id"), *numbers[3:]],
-            names=[field.split()[0] for field in REPLAYED_SCHEMA.split(", ")],
+def _move_results() -> list[dict]:
+    """What one move does, for every base it may start from, every move and all occupied bases, in the order of
+    ``_move``. ``slots`` says for each base where its runner comes from, ``occupied`` has a bit for each base."""
+    results = []
+    for start in range(HOME):
+        for to in MOVES:
+            for occupied in range(1 << HOME):
+                bases = {base: base for base in range(HOME) if occupied >> base & 1}
+                runs = outs = 0
+                if start in bases and to == "X":
+                    del bases[start]
+                    outs = 1
+                elif start in bases and BASES.get(to, 0) > start:
+                    runs = advance(bases, start, BASES[to])
+                slots = [bases.get(base) for base in range(HOME)]
+                results.append({"slots": slots, "occupied": sum(1 << base for base in bases), "outs": outs, "runs": runs})
+    return results
+
+
+def _move(start: int, to: Column) -> Column:
+    """Where the results of a move begin in ``_move_results``; NULL moves nobody."""
+    place = F.array_position(F.array(*map(F.lit, MOVES)), F.coalesce(to, F.lit(""))).cast("int") - 1
+    return (place + start * len(MOVES)) * (1 << HOME)
+
+
+def _play_half_inning(plays: Column) -> Column:
+    """The state after each of ``plays``, an array in line order: ``outs, bases, runs, outs_made``. ``bases`` holds the
+    batter's place and the three bases."""
+    table = F.from_json(
+        F.lit(json.dumps(_move_results())), "array<struct<slots: array<int>, occupied: int, outs: int, runs: int>>"
+    )
+    nobody = F.lit(None).cast("string")
+
+    def move(state: Column, place: Column) -> Column:
+        result = F.get(table, place + state["occupied"])
+        return F.struct(
+            F.transform(result["slots"], lambda slot: F.get(state["bases"], slot)).alias("bases"),
+            result["occupied"].alias("occupied"),
+            (state["outs"] + result["outs"]).alias("outs"),
+            (state["runs"] + result["runs"]).alias("runs"),
+        )
+
+    def play(half: Column, one: Column) -> Column:
+        runners = F.slice(half["bases"], 2, 3)
+        before = F.struct(
+            F.concat(F.array(one["batter"]), runners).alias("bases"),
+            (half["occupied"] + 1).alias("occupied"), F.lit(0).alias("outs"), F.lit(0).alias("runs"),
         )
 
+        def after(state: Column) -> Column:
+            outs = half["outs"] + state["outs"]
+            shown = F.struct(
+                outs.alias("outs"), state["bases"].alias("bases"), state["runs"].alias("runs"), state["outs"].alias("outs_made")
+            )
+            return F.struct(
+                state["bases"].alias("bases"),
+                (state["occupied"] - state["occupied"] % 2).alias("occupied"),
+                outs.alias("outs"),
+                F.concat(half["states"], F.array(shown)).alias("states"),
+            )
+
+        return F.aggregate(one["moves"], before, move, after)
+
+    start = F.struct(
+        F.array(*[nobody] * HOME).alias("bases"), F.lit(0).alias("occupied"), F.lit(0).alias("outs"),
+        F.array().cast("array<struct<outs: int, bases: array<string>, runs: int, outs_made: int>>").alias("states"),
+    )
+    return F.aggregate(plays, start, play, lambda half: half["states"])
+
 
 def replay(plays: DataFrame) -> DataFrame:
     """One row for each of ``plays`` (from ``plays_by_game``): the state of the game after it, its ``event``, the
     ``half_inning`` it belongs to (numbered within the game), and the ``runs`` and ``outs_made`` on it.
 
-    Outs and bases clear where the inning or the batting side changes. A play without either is skipped: it shows
-    the state before it and has no half-inning. Runners are the ids of the batters who reached, '' where unknown."""
+    Outs and bases clear where the inning or the batting side changes, so each half-inning is played on its own, as one
+    row. A play without either is skipped: it shows the state before it and has no half-inning. Runners are the ids of
+    the batters who reached, '' where unknown."""
     decoded = play_outcomes(plays, keep=("record_id", "game_start", "game_copy", "inning", "is_home_team"))
-    ordered = decoded.repartition("game_start").sortWithinPartitions("game_start", "line_no")
-    return ordered.mapInArrow(_replay, REPLAYED_SCHEMA)
+    in_game = Window.partitionBy("game_start").orderBy("line_no")
+    counted = F.col("inning").isNotNull() & F.col("is_home_team").isNotNull()
+    side = F.when(counted, F.struct("inning", "is_home_team"))
+    last_side = F.last("side", ignorenulls=True).over(in_game.rowsBetween(Window.unboundedPreceding, -1))
+    changes = F.col("side").isNotNull() & ~F.col("side").eqNullSafe(F.col("last_side"))
+    moves = enumerate(("batter_to", "runner1_to", "runner2_to", "runner3_to"))
+    moves = [_move(base, F.when(F.col("side").isNotNull(), F.col(to))) for base, to in moves]
+    one = F.struct(
+        "line_no", "inning", "is_home_team", "event", "record_id",
+        F.coalesce("player_id", F.lit("")).alias("batter"),
+        F.array(*reversed(moves)).alias("moves"),
+    )
+    halves = (
+        decoded.withColumn("side", side)
+        .withColumn("last_side", last_side)
+        .withColumn("half", F.sum(changes.cast("int")).over(in_game).cast("int"))
+        .groupBy("game_start", "half", "source_file", "game_id", "game_copy")
+        .agg(F.array_sort(F.collect_list(one)).alias("plays"))
+    )
+    states = halves.select("*", F.explode(F.arrays_zip("plays", _play_half_inning(F.col("plays")).alias("states"))).alias("at"))
+    states = states.select("game_start", "half", "source_file", "game_id", "game_copy", "at.plays.*", "at.states.*")
+    so_far = in_game.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def score(home: bool) -> Column:
+        return F.sum(F.when(F.col("is_home_team") == home, F.col("runs")).otherwise(0)).over(so_far).cast("int")
+
+    return states.select(
+        "source_file", "line_no", "game_id", "game_copy", "inning", "is_home_team", "outs",
+        *[F.get("bases", F.lit(base)).alias(f"runner{base}") for base in (1, 2, 3)],
+        score(False).alias("visitor_score"), score(True).alias("home_score"),
+        "event", "record_id",
+        F.when(F.col("inning").isNotNull() & F.col("is_home_team").isNotNull(), F.col("half")).alias("half_inning"),
+        "runs", "outs_made",
+    )
 
 
 def game_states(replayed: DataFrame) -> DataFrame:

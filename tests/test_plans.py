@@ -1,11 +1,11 @@
 """Physical plans stay native: no Python evaluation outside zip expansion."""
 
-from scorebook.plans import reports
+from scorebook.plans import replay, reports
 from scorebook.plans.staging import stage_records
 from scorebook.plans.tables import TABLE_BUILDERS
 from scorebook.sources import archives, landed
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow")
 
 
 def _plan(df) -> str:
@@ -31,6 +31,7 @@ def test_reports_have_no_python(spark, data_root):
         reports.lineup_at_each_play(t["game_events"], t["game_rosters"]),
         reports.game_timeline(t["game_events"], t["game_rosters"], t["comments"], t["umpire_change_events"], t["adjustments"]),
         reports.batter_play_counts(t["game_events"]),
+        replay.replay(replay.plays_by_game(staged)),
     ]
     for df in plans:
         assert not any(node in _plan(df) for node in PYTHON_NODES)

@@ -77,6 +77,14 @@ def test_states_of_both_copies(staged):
     }
 
 
+def test_a_long_half_inning_and_plays_without_one(spark):
+    plays = [(1, 0, "a", "HR")] * 700 + [("", 0, "a", "HR")] * 5
+    staged = stage_records(lines_df(spark, {"a.EVN": game("G1", None, "H", "V", *plays[::-1])}), lenient=True)
+    rows = replay.replay(replay.plays_by_game(staged)).orderBy("line_no").collect()
+    assert [row.visitor_score for row in rows] == [0] * 5 + list(range(1, 701))
+    assert [row.half_inning for row in rows] == [None] * 5 + [1] * 700
+
+
 @pytest.mark.parametrize(
     "bases, start, to, after, runs",
     [
