@@ -251,10 +251,11 @@ def sequence_number(
     partition_cols: Sequence[str],
     order_col: str,
     out_col: str,
+    tie_cols: Sequence[str] = (),
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
-    """1-based position of each row in its sequence by ``order_col`` (ties in arbitrary but
-    fixed order). Rows are numbered inside blocks; each block adds the row count of all
+    """1-based position of each row in its sequence by ``order_col``, then ``tie_cols`` (rows equal in
+    all of them in arbitrary order). Rows are numbered inside blocks; each block adds the row count of all
     earlier blocks of its sequence, taken from a distributed prefix sum over the block counts
     in (sequence, block) order minus the sum before the sequence's first block. No sequence is
     ranked in a single task. Partition values must not be NULL."""
@@ -266,5 +267,5 @@ def sequence_number(
     starts = running.groupBy(*pcols).agg(F.min("_sn_global").alias("_sn_start"))
     carry = running.join(starts, pcols).select(*keys, (F.col("_sn_global") - F.col("_sn_start")).alias("_sn_before"))
     joined = base.join(carry, on=keys, how="left")
-    local = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(order_col)))
+    local = F.row_number().over(Window.partitionBy(*keys).orderBy(order_col, *tie_cols))
     return joined.withColumn(out_col, (F.col("_sn_before") + local).cast("long")).drop("_sn_block", "_sn_before")

@@ -465,7 +465,7 @@ def game_timeline(
     adjustments: DataFrame,
 ) -> DataFrame:
     """All of a game's plays, roster changes, comments, umpire changes and adjustments in
-    record order, numbered 1.. per game."""
+    record order, numbered 1.. per game. A record in two of the tables has its kinds in name order."""
     cols = ["game_id", "record_id", "kind", "player_id", "detail"]
     parts = [
         game_events.select("game_id", "record_id", F.lit("play").alias("kind"), "player_id", F.col("play_description").alias("detail")),
@@ -489,7 +489,7 @@ def game_timeline(
     for p in parts[1:]:
         rows = rows.unionByName(p)
     rows = rows.where(F.col("game_id").isNotNull()).select(*cols)
-    numbered = sequence_number(rows, partition_cols=["game_id"], order_col="record_id", out_col="seq")
+    numbered = sequence_number(rows, partition_cols=["game_id"], order_col="record_id", out_col="seq", tie_cols=["kind"])
     return numbered.select("game_id", "seq", "kind", "player_id", "detail")
 
 
@@ -738,7 +738,7 @@ GAME_TIMELINE_SQL = with_tables(
   UNION ALL SELECT game_id, record_id, event_type, player_id, coalesce(hand, batting_order_position, base)
             FROM adjustments_flat
 )
-SELECT game_id, row_number() OVER (PARTITION BY game_id ORDER BY record_id) AS seq, kind, player_id, detail
+SELECT game_id, row_number() OVER (PARTITION BY game_id ORDER BY record_id, kind) AS seq, kind, player_id, detail
 FROM rows WHERE game_id IS NOT NULL
 """
 )

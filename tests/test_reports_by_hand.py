@@ -137,3 +137,14 @@ def test_files_and_their_deliveries(spark):
     assert rows(reissue.reissued_files(lines, again.unionByName(stale))) == [
         ("a.EVN", 3, landed, newer, True, 1), ("b.EVN", 2, landed, landed, False, 1), ("c.EVN", 1, None, newer, True, 0),
     ]
+
+
+def test_records_in_two_tables_have_a_fixed_order(spark):
+    lines = ["id,G1", 'sub,"umpchange,3,1b,u9",Name,0,1,1', 'play,1,0,p,00,,K', 'badj,"umpchange,4,2b,u8",L']
+    staged = stage_records(lines_df(spark, {"a.EVN": lines}), lenient=True)
+    built = [build(staged) for name, build in tables.TABLE_BUILDERS.items() if name not in ("game_info", "game_data")]
+    events, rosters, changes, comments, adjustments = built
+    timeline = reports.game_timeline(events, rosters, comments, changes, adjustments).orderBy("seq")
+    assert [(row.seq, row.kind, row.detail) for row in timeline.collect()] == [
+        (1, "sub", "Name"), (2, "umpchange", "u9"), (3, "play", "K"), (4, "badj", "L"), (5, "umpchange", "u8"),
+    ]
