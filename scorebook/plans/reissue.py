@@ -4,8 +4,8 @@ A version is the set of rows sharing ``(source_file, file_modified)``, from the
 landing or from re-issues. For each file the version with the greatest ``file_modified``
 wins, whenever it arrived; older versions vanish entirely, including lines the newest one
 dropped. The newest time per file is a small aggregate (one row per file, pre-aggregated on
-the map side); the semi join against it is broadcast when adaptive execution measures it
-small enough, else it is a shuffle join whose skewed partitions adaptive execution splits.
+the map side); every executor gets it for the semi join, so that no huge file is shuffled to one
+task. Only with very many files is it a shuffle join, whose skewed partitions adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebook.operators.spread import lookup, spread
 from scorebook.plans.staging import STAGED_RECORDS_SQL, tag_records
 from scorebook.plans.tables import GAME_EVENTS_SELECT
-from scorebook.settings import checkpoint
 from scorebook.sources.landed import LINE_COLUMNS
 
 
@@ -47,7 +47,7 @@ def record_changes(lines: DataFrame, reissues: DataFrame) -> DataFrame:
     """What re-issues corrected: ``source_file, game_id, line, event_type, copies_before, copies_after`` for
     each record text that occurs more or less often in a game of a file than before. Only files with
     a newer version are staged; a record that merely moved is no change."""
-    changed = checkpoint(superseded_files(lines, reissues))
+    changed = lookup(superseded_files(lines, reissues))
     before = lines.join(changed, "source_file", "left_semi")
     after = newest_versions(before, reissues.join(changed, "source_file", "left_semi"))
     sides = [
@@ -77,13 +77,15 @@ def record_history(lines: DataFrame, reissues: DataFrame) -> DataFrame:
     )
     # each version is staged as a file of its own
     apart = every.select(F.struct("source_file", "file_modified").alias("source_file"), "line_no", "line")
-    records = tag_records(apart, with_line=True).withColumnRenamed("source_file", "version")
-    record = [F.col("version.source_file"), F.col("game_id"), F.col("line"), F.col("event_type")]
-    held = records.groupBy("version", *record[1:]).agg(F.count("*").alias("copies")).join(versions, "version")
+    records = tag_records(apart, with_line=True).withColumnRenamed("source_file", "version").join(lookup(versions), "version")
+    record = ["source_file", "game_id", "line", "event_type"]
+    records = records.select("version.*", *record[1:], "number", "replaced")
+    # all that follows needs equal records together: they are shuffled once
+    together = spread(records, every.count(), *record)
+    held = together.groupBy(*record, "file_modified", "number", "replaced").agg(F.count("*").alias("copies"))
     # numbers of successive versions rise as row numbers do
     alike = Window.partitionBy(*record, "copies").orderBy("number")
-    runs = held.select(*record, "copies", "version.file_modified", "number", "replaced",
-                       (F.col("number") - F.row_number().over(alike)).alias("run"))
+    runs = held.withColumn("run", F.col("number") - F.row_number().over(alike))
     return runs.groupBy("source_file", "game_id", "line", "event_type", "copies", "run").agg(
         F.min("file_modified").alias("valid_from"), F.max_by("replaced", "number").alias("valid_to")
     ).drop("run")
