@@ -23,7 +23,7 @@ def newest_versions(lines: DataFrame, reissues: DataFrame) -> DataFrame:
     """Lines of the newest version of every file; identical rows count once."""
     every = lines.select(*LINE_COLUMNS).unionByName(reissues.select(*LINE_COLUMNS))
     newest = every.groupBy("source_file").agg(F.max("file_modified").alias("file_modified"))
-    kept = every.join(newest, ["source_file", "file_modified"], "left_semi")
+    kept = every.join(lookup(newest), ["source_file", "file_modified"], "left_semi")
     return kept.dropDuplicates(["source_file", "line_no"]).select(*LINE_COLUMNS)
 
 

@@ -37,6 +37,7 @@ from scorebook import settings
 from scorebook.functions.casts import lenient_cast
 from scorebook.operators.offsets import exclusive_prefix_sum
 from scorebook.operators.pivot import check_case_clashes, observed_keys
+from scorebook.operators.spread import lookup
 from scorebook.plans.reissue import newest_versions
 from scorebook.plans.staging import RECORD_COLUMNS, STAGED_COLUMNS, tag_records, with_staged
 from scorebook.plans.tables import INFO_TYPES
@@ -178,7 +179,7 @@ class NewestVersions:
         if touched.isEmpty():
             return
         bucket_ids = [r[0] for r in touched.select(F.pmod(F.xxhash64("source_file"), F.lit(self.buckets))).distinct().collect()]
-        rows = self.landed.read(bucket_ids).join(touched, "source_file", "left_semi")
+        rows = self.landed.read(bucket_ids).join(lookup(touched), "source_file", "left_semi")
         empty = rows.where(F.lit(False))
         self.current.replace_keys(touched, newest_versions(rows, empty))
 

@@ -8,7 +8,7 @@ Streaming jobs use ``foreachBatch`` with two kinds of Parquet tables under one s
   rows of a few files are read back with partition pruning.
 * ``BucketedTable``: derived rows partitioned by a hash bucket of a key. A batch replaces the
   rows of the keys it touched: the new content of each touched bucket (untouched keys kept,
-  touched keys recomputed) is checkpointed, which cuts its lineage from the table, then
+  touched keys recomputed) is checkpointed if the table exists, which cuts its lineage from it, then
   written with dynamic partition overwrite, so buckets the batch did not touch are left as
   they are. Each bucket keeps one marker row, so a bucket whose keys all disappear is still
   rewritten.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook import fs, settings
+from scorebook.operators.spread import lookup
 
 DEFAULT_BUCKETS = 64
 
@@ -79,14 +80,15 @@ class BucketedTable:
         if stored is not None:
             kept = (
                 stored.where(F.col("_bucket").isin(bucket_ids) & ~F.col("_marker"))
-                .join(touched.select(self.key), self.key, "left_anti")
+                .join(lookup(touched.select(self.key)), self.key, "left_anti")
                 .select(*cols, "_marker", "_bucket")
             )
             parts.append(kept)
         content = parts[0]
         for p in parts[1:]:
             content = content.unionByName(p)
-        content = settings.checkpoint(content)
+        if stored is not None:
+            content = settings.checkpoint(content)
         (
             content.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
