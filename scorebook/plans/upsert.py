@@ -9,10 +9,13 @@ part-way is simply repeated.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.casts import lenient_cast
+from scorebook.operators.spread import lookup
 from scorebook.plans.reissue import newest_versions, superseded_files
 from scorebook.plans.staging import STAGED_SCHEMA, tag_records
 from scorebook.plans.tables import INFO_TYPES, TABLE_BUILDERS
@@ -41,16 +44,18 @@ class PublishedTables:
 
     def apply_reissues(self, lines: DataFrame, reissues: DataFrame) -> None:
         """Replace what changed files contributed; ``lines`` are those that the tables were loaded from."""
-        changed = checkpoint(superseded_files(lines, reissues))
+        changed = lookup(superseded_files(lines, reissues))
         current = [rows.join(changed, "source_file", "left_semi") for rows in (lines, reissues)]
         self._replace(changed, newest_versions(*current))
 
     def _replace(self, files: DataFrame, lines: DataFrame) -> None:
         files = checkpoint(files.where("source_file IS NOT NULL"))
         staged = checkpoint(tag_records(lines))
-        for name, table in self.tables.items():
-            table.replace_keys(files, _placed(name, staged))
-        self.facts.replace_files(files, staged)
+        # the tables are independent of each other; together they keep the cluster busy
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            facts = pool.submit(self.facts.replace_files, files, staged)
+            list(pool.map(lambda name: self.tables[name].replace_keys(files, _placed(name, staged)), self.tables))
+            facts.result()
 
     def rows(self) -> DataFrame:
         """All rows of all tables as ``table_name, game_id, row_values``: a map from column name to the value as
