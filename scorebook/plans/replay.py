@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.operators.forward_fill import forward_fill
+from scorebook.operators.spread import lookup, spread
 from scorebook.plans.outcomes import play_outcomes
 from scorebook.plans.tables import game_events
 from scorebook.settings import checkpoint
@@ -48,7 +49,7 @@ def in_games(staged: DataFrame, event_type: str) -> DataFrame:
     )
     copy = F.row_number().over(Window.partitionBy("game_id").orderBy("record_id"))
     copies = records.where(is_start).select(F.col("record_id").alias("game_start"), copy.alias("game_copy"))
-    return filled.join(copies, "game_start")
+    return spread(filled, records.count(), "game_start").join(lookup(copies), "game_start")
 
 
 def plays_by_game(staged: DataFrame) -> DataFrame:
