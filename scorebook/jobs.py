@@ -18,6 +18,7 @@ from scorebook import fs, settings
 from scorebook.operators.forward_fill import forward_fill
 from scorebook.operators.frames import cast_columns, preview, rename_columns, split_column
 from scorebook.operators.pivot import observed_keys, pivot_first
+from scorebook.operators.spread import spread
 from scorebook.plans import audit, build as build_plan
 from scorebook.plans import outcomes, pitching, players, quality, reissue, replay, reports, search, seasons, tables
 from scorebook.plans.merge import PublishedPlays
@@ -231,6 +232,7 @@ def game_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, plays, rosters, info = _with_rosters(spark, data_dir, "data")
     lineups = reports.lineup_at_each_play(tables.game_events(staged), rosters, keep=("record_id",))
     replayed = settings.checkpoint(replay.replay(plays))
+    lineups = spread(lineups, replayed.count(), "record_id")
     return _publish(spark, audit.game_audit(replayed, lineups, rosters, pitching.earned_runs(staged), info), "game_audit")
 
 

@@ -20,7 +20,7 @@ def game_audit(
 
     A game held twice is checked once, by its first copy."""
     plays = replayed.where("game_copy = 1")
-    halves = plays.where("half_inning IS NOT NULL").groupBy("game_id", "half_inning").agg(F.max("outs").alias("outs"))
+    long_halves = plays.where("half_inning IS NOT NULL AND outs > 3").select("game_id", "half_inning").distinct()
     strangers = lineups.where("player_id IS NOT NULL AND NOT in_lineup").select("record_id")
     # scores never fall, so the highest is the final one
     finals = plays.groupBy("game_id").agg(F.max("visitor_score").alias("visitor"), F.max("home_score").alias("home"))
@@ -33,7 +33,7 @@ def game_audit(
     charged = earned.groupBy("game_id").agg(F.sum("earned_runs").alias("earned_runs"))
 
     found = {
-        "outs": halves.where("outs > 3").groupBy("game_id").agg(F.count("*").alias("findings")),
+        "outs": long_halves.groupBy("game_id").agg(F.count("*").alias("findings")),
         "batter": plays.join(strangers, "record_id", "left_semi").groupBy("game_id").agg(F.count("*").alias("findings")),
         "winner": finals.join(listed, "game_id").where(~won).select("game_id", F.lit(1).cast("long").alias("findings")),
         "earned_runs": finals.join(charged, "game_id").select(
