@@ -147,7 +147,9 @@ def replay(plays: DataFrame) -> DataFrame:
 
     Outs and bases clear where the inning or the batting side changes, so each half-inning is played on its own, as one
     row. A play without either is skipped: it shows the state before it and has no half-inning. Runners are the ids of
-    the batters who reached, '' where unknown."""
+    the batters who reached, '' where unknown.
+
+    The rows of a game stay in one task. Group them by ``game_start`` first, and they aren't shuffled again."""
     decoded = play_outcomes(plays, keep=("record_id", "game_start", "game_copy", "inning", "is_home_team"))
     in_game = Window.partitionBy("game_start").orderBy("line_no")
     counted = F.col("inning").isNotNull() & F.col("is_home_team").isNotNull()
@@ -181,7 +183,7 @@ def replay(plays: DataFrame) -> DataFrame:
         score(False).alias("visitor_score"), score(True).alias("home_score"),
         "event", "record_id",
         F.when(F.col("inning").isNotNull() & F.col("is_home_team").isNotNull(), F.col("half")).alias("half_inning"),
-        "runs", "outs_made",
+        "runs", "outs_made", "game_start",
     )
 
 
@@ -268,11 +270,11 @@ def plays_before(replayed: DataFrame) -> DataFrame:
     """Each play with what holds before it: ``outs, on_first, on_second, on_third`` and ``home_lead``, the home team's
     lead. ``to_come`` is the runs from the play to the end of its half-inning, and ``after`` the outs and occupied bases
     once it is over, NULL for the last play of a half-inning. A game held twice counts once."""
-    half = Window.partitionBy("game_id", "half_inning").orderBy("line_no")
+    half = Window.partitionBy("game_start", "half_inning").orderBy("line_no")
     gained = F.when(F.col("is_home_team"), F.col("runs")).otherwise(-F.col("runs"))
     bases = [F.col(f"runner{n}").isNotNull().alias(base) for n, base in enumerate(STATE[1:], start=1)]
     return replayed.where("game_copy = 1 AND half_inning IS NOT NULL").select(
-        "game_id", "line_no", "inning", "is_home_team", "event", "runs",
+        "game_start", "game_id", "line_no", "inning", "is_home_team", "event", "runs",
         F.when(F.lead("line_no").over(half).isNotNull(), F.struct("outs", *bases)).alias("after"),
         F.lag("outs", 1, 0).over(half).alias("outs"),
         *[F.lag(F.col(f"runner{n}").isNotNull(), 1, False).over(half).alias(base)

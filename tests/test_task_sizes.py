@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.operators import spread
 from scorebook.operators.forward_fill import forward_fill_many
 from scorebook.plans.reissue import newest_versions, record_history
+from scorebook.plans import replay
 from scorebook.plans.replay import plays_by_game
 from scorebook.plans.reports import lineup_at_each_play
 from scorebook.plans.staging import stage_records
@@ -57,6 +58,11 @@ def test_plays_by_game(spark, lines, small_tasks):
     assert tasks_with_rows(plays_by_game(checkpoint(stage_records(lines)))) > 30
 
 
+def test_situations_before_plays(spark, lines, small_tasks):
+    replayed = replay.replay(plays_by_game(checkpoint(stage_records(lines))))
+    assert tasks_with_rows(replay.plays_before(replayed)) > 30
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
