@@ -238,7 +238,8 @@ def game_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home team's chance to win, for each inning, side, number of outs, occupied bases and lead."""
-    return seasons.win_probability(settings.checkpoint(replay.replay(replay.plays_by_game(_replayable(spark, data_dir)))))
+    replayed = settings.checkpoint(replay.replay(replay.plays_by_game(_replayable(spark, data_dir))))
+    return seasons.win_probability(spread(replayed, replayed.count(), "game_start"))
 
 
 def _season_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -90,16 +90,16 @@ def win_probability(replayed: DataFrame) -> DataFrame:
     situations first. The rules of the game bound how many of these there are, not the number of games, so the
     chances are solved in one place."""
     plays = plays_before(replayed).where("event <> 'NP' AND outs < 3")
-    game = Window.partitionBy("game_id")
+    game = Window.partitionBy("game_start")
     # scores never fall, so the highest is the final one
-    finals = replayed.where("game_copy = 1").groupBy("game_id").agg(
+    finals = replayed.where("game_copy = 1").groupBy("game_start").agg(
         (F.max("home_score") - F.max("visitor_score")).alias("margin")
     )
     base = lambda name: F.col(name).cast("long")
     key = (base("inning") * 2 + base("is_home_team")) * 4 + base("outs")
     key = ((key * 2 + base("on_first")) * 2 + base("on_second")) * 2 + base("on_third")
     keyed = plays.withColumn("situation", F.shiftleft(key, 32) + F.col("home_lead") + (1 << 31))
-    moves = keyed.withColumn("following", F.lead("situation").over(game.orderBy("line_no"))).join(finals, "game_id")
+    moves = keyed.withColumn("following", F.lead("situation").over(game.orderBy("line_no"))).join(finals, "game_start")
     ended = F.when(F.col("following").isNull(), (F.signum("margin") + 1) / 2)
     moves = moves.groupBy("situation", "following", ended.alias("ended")).agg(F.count("*").alias("plays"))
     table = moves.toArrow()
