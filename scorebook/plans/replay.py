@@ -236,16 +236,16 @@ def season_batting(plays: DataFrame, game_info: DataFrame) -> DataFrame:
     """Batting line of every player and season, from ``plays_by_game``. A game held twice counts once."""
     counted = plays.where("game_copy = 1 AND player_id IS NOT NULL")
     event = F.col("event")
-    appearances = play_outcomes(counted, keep=("play_description",)).where(event.isin(*PLATE_APPEARANCES))
+    appearances = play_outcomes(counted, keep=("play_description", "game_start")).where(event.isin(*PLATE_APPEARANCES))
     sacrifice = F.col("play_description").contains("/SH") | F.col("play_description").contains("/SF")
     bases = F.create_map(*[F.lit(x) for pair in HITS.items() for x in pair])
     appearances = appearances.select(
-        "game_id", "player_id", "event",
+        "game_start", "game_id", "player_id", "event",
         (~event.isin(*NO_AT_BAT) & ~sacrifice).alias("at_bat"),
         F.coalesce(F.try_element_at(bases, event), F.lit(0)).alias("bases"),
     )
     # one row for each player and game first, so that the join and the count of games stay small
-    by_game = appearances.groupBy("player_id", "game_id").agg(
+    by_game = appearances.groupBy("player_id", "game_id", "game_start").agg(
         F.count("*").alias("plate_appearances"),
         F.count_if("at_bat").alias("at_bats"),
         F.count_if(F.col("bases") > 0).alias("hits"),
@@ -254,7 +254,7 @@ def season_batting(plays: DataFrame, game_info: DataFrame) -> DataFrame:
         F.count_if(F.col("bases") == 4).alias("home_runs"),
         F.count_if(event.isin(*WALKS)).alias("walks"),
         F.count_if(event == "K").alias("strikeouts"),
-    )
+    ).drop("game_start")
     totals = [F.sum(name).alias(name) for name in by_game.columns[2:]]
     lines = by_game.join(seasons_of(game_info), "game_id").groupBy("player_id", "season").agg(F.count("*").alias("games"), *totals)
     all_bases = F.col("hits") + F.col("doubles") + 2 * F.col("triples") + 3 * F.col("home_runs")
