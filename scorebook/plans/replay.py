@@ -322,13 +322,13 @@ def line_scores(replayed: DataFrame, game_info: DataFrame) -> DataFrame:
     added up. A game held twice counts once."""
     occupied = sum(F.col(f"runner{base}").isNotNull().cast("int") for base in (1, 2, 3))
     stretches = replayed.where("game_copy = 1 AND half_inning IS NOT NULL").groupBy(
-        "game_id", "inning", "is_home_team", "half_inning"
+        "game_start", "game_id", "inning", "is_home_team", "half_inning"
     ).agg(
         F.sum("runs").alias("runs"),
         F.count_if(F.col("event").isin(*HITS)).alias("hits"),
         F.max_by(occupied, "line_no").alias("left_on_base"),
     )
-    innings = stretches.groupBy("game_id", "inning", "is_home_team").agg(
+    innings = stretches.groupBy("game_start", "game_id", "inning", "is_home_team").agg(
         *[F.sum(name).alias(name) for name in ("runs", "hits", "left_on_base")]
     )
     team = F.when(F.col("is_home_team"), F.col("hometeam")).otherwise(F.col("visteam")).alias("team")
