@@ -213,17 +213,23 @@ def _with_rosters(spark: SparkSession, data_dir: str, *more_tags: str) -> tuple[
     return staged, replay.plays_by_game(staged), tables.game_rosters(staged), tables.game_info(staged, REPORTED_INFO)
 
 
+def _pitchers(staged: DataFrame, rosters: DataFrame) -> DataFrame:
+    """The pitcher at each play, dealt out to meet the plays by their ``record_id``."""
+    events = tables.game_events(staged)
+    return spread(reports.pitcher_at_each_play(events, rosters, keep=("record_id",)), events.count(), "record_id")
+
+
 def season_pitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pitching line of every player and season."""
     staged, plays, rosters, info = _with_rosters(spark, data_dir, "data")
-    pitchers = reports.pitcher_at_each_play(tables.game_events(staged), rosters, keep=("record_id",))
+    pitchers = _pitchers(staged, rosters)
     return pitching.season_pitching(replay.replay(plays), pitchers, pitching.earned_runs(staged), info)
 
 
 def pitcher_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pitches and days of rest for every pitcher's game."""
     staged, plays, rosters, info = _with_rosters(spark, data_dir)
-    pitchers = reports.pitcher_at_each_play(tables.game_events(staged), rosters, keep=("record_id",))
+    pitchers = _pitchers(staged, rosters)
     return pitching.pitcher_workload(plays, pitchers, info)
 
 

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from scorebook import jobs
 from scorebook.operators import spread
 from scorebook.operators.forward_fill import forward_fill_many
 from scorebook.plans.reissue import newest_versions, record_history
-from scorebook.plans import replay
+from scorebook.plans import pitching, replay
 from scorebook.plans.replay import plays_by_game
 from scorebook.plans.reports import lineup_at_each_play
 from scorebook.plans.staging import stage_records
@@ -63,6 +64,14 @@ def test_situations_before_plays(spark, lines, small_tasks):
     assert tasks_with_rows(replay.plays_before(replayed)) > 30
 
 
+def test_plays_with_their_pitchers(spark, lines, small_tasks):
+    staged = checkpoint(stage_records(lines))
+    pitchers = jobs._pitchers(staged, game_rosters(staged)).withColumn("pitcher", F.lit("p"))
+    pitched = pitching._pitched(plays_by_game(staged), pitchers)
+    assert tasks_with_rows(pitched) > 30
+    assert pitched.count() == 80 * 8
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
