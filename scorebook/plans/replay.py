@@ -201,9 +201,9 @@ def season_games(replayed: DataFrame, game_info: DataFrame, *columns: str) -> Da
     """``game_id, visitor, home`` (final scores), ``season, hometeam, visteam`` and further columns of ``game_info``. A
     game held twice counts once; one without a date or a team is left out."""
     # scores never fall, so the highest is the final one
-    finals = replayed.where("game_copy = 1").groupBy("game_id").agg(
+    finals = replayed.where("game_copy = 1").groupBy("game_start", "game_id").agg(
         F.max("visitor_score").alias("visitor"), F.max("home_score").alias("home")
-    )
+    ).drop("game_start")
     games = finals.join(seasons_of(game_info, "hometeam", "visteam", *columns), "game_id")
     return games.where("hometeam IS NOT NULL AND visteam IS NOT NULL")
 
